@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lamina.operators.loads import AUDIT_SCHEMA, init_audit
 from lamina.schemas import PUB_STATS, TREATMENTS
-from lamina.session import new_run_dir
+from lamina.session import new_run_dir, write_parallelism
 from lamina.sources.tables import read_table
 from lamina.streaming.versions import init_versions, latest_version, record_version
 
@@ -81,7 +81,7 @@ def backfill(
     spark = df.sparkSession
     rows = sliced(df, column, start, end, slice_of)
     (
-        rows.repartitionByRange("slice_start", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.repartitionByRange(write_parallelism(spark), "slice_start", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("slice_start").parquet(target)
     )
     written = spark.read.schema(rows.schema).parquet(target).groupBy("slice_start").agg(F.count(F.lit(1)).alias("n"))
@@ -143,8 +143,8 @@ def clustered(pub_stats: DataFrame, partitions: int | None = None) -> DataFrame:
     holds one date's rows clustered by source and users.
     """
     keys = ["DocUpdateDate", *CLUSTER_COLUMNS, "DocArticleUuid"]
-    ranged = pub_stats.repartitionByRange(partitions, *keys) if partitions else pub_stats.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys)
+    count = partitions or write_parallelism(pub_stats.sparkSession)
+    return pub_stats.repartitionByRange(count, *keys).sortWithinPartitions(*keys)
 
 
 def rewrite_partitioned(pub_stats: DataFrame, target: str, batch_id: int) -> str:

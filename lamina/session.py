@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/lamina/{label}/{uuid.uuid4().hex}"
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the session's shuffle parallelism.
+
+    Given explicitly, so adaptive execution does not coalesce a small input
+    into one task that then writes every output partition's file in turn.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
+    try:
+        value = int(configured)
+    except ValueError:
+        value = 0
+    return max(value, spark.sparkContext.defaultParallelism, 1)
