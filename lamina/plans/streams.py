@@ -63,3 +63,22 @@ def registry_csv_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "registry_stream")
     jobs.run_registry_drops(jobs.stream_table(spark, root, "csv_drops"), f"{run}/registry", f"{run}/cp", f"{run}/audit")
     return _latest(spark, f"{run}/registry", REGISTRY_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): what each stream's table equals once caught up.
+STATUS_COUNTS_STREAM_SQL = """
+SELECT status, CAST(inserted_at AS DATE) AS day, count(*) AS rows FROM status_log GROUP BY 1, 2
+"""
+FEED_ARRIVALS_STREAM_SQL = """
+SELECT feed, slice_start, count(*) AS responses, count(*) FILTER (WHERE http_status = 200) AS ok_responses,
+       coalesce(sum(CASE WHEN http_status = 200 THEN coalesce(json_array_length(body, '$.data'), 0) END), 0) AS records
+FROM feed_responses GROUP BY 1, 2
+"""
+FILE_STATE_STREAM_SQL = """
+WITH w AS (SELECT * FROM status_log WHERE filename IS NOT NULL AND inserted_at IS NOT NULL),
+n AS (SELECT filename, max(inserted_at) AS inserted_at FROM w GROUP BY 1)
+SELECT DISTINCT w.publisher_full_name, w.publisher_short_name, w.scraper_name, w.year, w.volume, w.issue,
+       w.start_page, w.end_page, w.publication_type, w.doi, w.first_author_surname, w.link, w.filename,
+       w.status, 'platform' AS source, w.inserted_at
+FROM w JOIN n ON w.filename = n.filename AND w.inserted_at = n.inserted_at
+"""
