@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.operators.loads import read_audit, write_load
+from lamina.operators.partitioned import with_load_date
 from lamina.operators.state import replace_by_key
 from lamina.plans.file_state import STATE_AS_OF, full_state
 from lamina.plans.registry import load_registry
@@ -53,7 +54,9 @@ def run_full_loads(spark: SparkSession, root: str, run: str, as_of: dt.date = FU
     pub = read_table(spark, root, "pub_stats")
     write_load(trusted_full(pub, as_of), f"{run}/trusted_publications", "trusted_publications", audit)
     trusted = spark.read.parquet(f"{run}/trusted_publications")
-    write_load(mart_full(trusted, as_of), f"{run}/journal_mart", "journal_mart", audit)
+    # The mart is partitioned by the day each row was loaded.
+    mart = with_load_date(mart_full(trusted, as_of), as_of)
+    write_load(mart, f"{run}/journal_mart", "journal_mart", audit, partition_by=["load_date"])
     log = read_table(spark, root, "status_log")
     write_load(full_state(log, STATE_AS_OF), f"{run}/file_state", "file_state", audit)
     load_registry(read_table(spark, root, "csv_drops"), f"{run}/registry", audit)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.operators.loads import AUDIT_SCHEMA, init_audit
+from lamina.operators.partitioned import write_partitioned
 from lamina.schemas import PUB_STATS, TREATMENTS
 from lamina.session import new_run_dir, write_parallelism
 from lamina.sources.tables import read_table
@@ -24,8 +25,6 @@ from lamina.streaming.versions import init_versions, latest_version, record_vers
 # The span the history backfills cover.
 BACKFILL_START = dt.date(2020, 1, 1)
 BACKFILL_END = dt.date(2022, 1, 2)
-# Rows per written file in the partitioned rewrite.
-MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def _day(d: dt.date) -> Column:
@@ -135,32 +134,17 @@ def backfill_weekly_treatments(
 CLUSTER_COLUMNS = ["BibSource", "DocUploadUser", "DocUpdateUser"]
 
 
-def clustered(pub_stats: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned on (update date, cluster columns, article) and sorted so.
-
-    Range partitioning splits one busy date over several tasks (the article id
-    breaks ties), and each task's rows arrive sorted, so every written file
-    holds one date's rows clustered by source and users.
-    """
-    keys = ["DocUpdateDate", *CLUSTER_COLUMNS, "DocArticleUuid"]
-    count = partitions or write_parallelism(pub_stats.sparkSession)
-    return pub_stats.repartitionByRange(count, *keys).sortWithinPartitions(*keys)
-
-
 def rewrite_partitioned(pub_stats: DataFrame, target: str, batch_id: int) -> str:
     """Write the whole table as a new version under ``target``, partitioned by update date.
 
-    The new version becomes current only once it is completely written; readers
-    keep seeing the old one until then.  NULL dates form their own partition.
+    Files are clustered by source and users within each date.  The new version
+    becomes current only once it is completely written; readers keep seeing
+    the old one until then.  NULL dates form their own partition.
     """
     spark = pub_stats.sparkSession
     init_versions(spark, target)
-    writer_df = clustered(pub_stats)
     path = f"{target.rstrip('/')}/v={batch_id}"
-    (
-        writer_df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("DocUpdateDate").parquet(path)
-    )
+    write_partitioned(pub_stats, path, "DocUpdateDate", "day", CLUSTER_COLUMNS, tiebreak="DocArticleUuid")
     record_version(spark, target, batch_id)
     return path
 

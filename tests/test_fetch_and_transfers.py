@@ -80,3 +80,17 @@ def test_empty_required_load_is_audited_as_failed(spark, tmp_path):
     write_load(spark.range(3), str(tmp_path / "u"), "u", audit)
     got = {(r["target"], r["outcome"], r["rows_written"]) for r in read_audit(spark, audit).collect()}
     assert got == {("t", "failed", 0), ("u", "success", 3)}
+
+
+def test_partitioned_write_by_month_of_timestamp(spark, tmp_path):
+    from lamina.operators.partitioned import write_partitioned
+
+    # Made-up events, one without a time.
+    rows = [(1, dt.datetime(2022, 1, 5, 10), "b"), (2, dt.datetime(2022, 1, 30, 23), "a"),
+            (3, dt.datetime(2022, 2, 1), "a"), (4, None, "c")]
+    df = spark.createDataFrame(rows, "id int, at timestamp_ntz, src string")
+    path = str(tmp_path / "t")
+    part = write_partitioned(df, path, "at", "month", ["src"], tiebreak="id")
+    back = spark.read.parquet(path)
+    got = {(r["id"], str(r[part]) if r[part] else None) for r in back.collect()}
+    assert got == {(1, "2022-01-01"), (2, "2022-01-01"), (3, "2022-02-01"), (4, None)}
