@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORDS_SCHEMA = "file_name string, dropped_at timestamp_ntz, record_no long, fields array<string>"
@@ -55,3 +55,36 @@ def bind_columns(records: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return records.select(
         *keep, *[F.nullif(F.get(F.col("fields"), i), F.lit("")).alias(c) for i, c in enumerate(columns)]
     )
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """CSV files under ``path`` (header row, quoted fields, line breaks inside
+    quotes) as rows of string ``columns`` bound by position, with the file each
+    row came from; an empty field is NULL.
+
+    Whole-file parsing (``multiLine``) is needed for quoted line breaks, so
+    each file is read by one task and many files by many tasks.  Spark's CSV
+    reader turns a CRLF inside a quoted field into LF; where values must be
+    kept byte for byte, land the file bodies as a table and use
+    ``csv_records``.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    rows = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns], F.col("_metadata.file_name").alias("file_name"))
+
+
+def stream_csv_files(spark: SparkSession, path: str, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files landing under ``path``, as a stream of rows like ``read_csv_files``."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    reader = spark.readStream.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns], F.col("_metadata.file_name").alias("file_name"))

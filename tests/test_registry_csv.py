@@ -46,3 +46,23 @@ def test_empty_file_replaces_registry_and_fails_audit(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "registry")).count() == 0
     audit = read_audit(spark, str(tmp_path / "audit")).collect()
     assert [(a["outcome"], a["rows_written"]) for a in audit] == [("failed", 0)]
+
+
+def test_csv_files_read_like_bodies(spark, tmp_path):
+    from lamina.sources.csv_text import read_csv_files, stream_csv_files
+    from lamina.streaming.jobs import run_available
+
+    # Made-up registry rows, as in the body test, with LF line breaks inside quotes.
+    body = HEADER + "\r\n" + '"Doe, Jane",Inst,,"  ","x""y","line1\nline2"\r\n' + "Solo\n"
+    landing = tmp_path / "drops"
+    landing.mkdir()
+    (landing / "a.csv").write_bytes(body.encode())
+    from_files = read_csv_files(spark, str(landing), REGISTRY_COLUMNS)
+    from_bodies = registry_rows(drops(spark, [("a.csv", dt.datetime(2022, 1, 1), body)]))
+    assert sorted(map(tuple, from_files.drop("file_name").collect()), key=repr) == sorted(
+        map(tuple, from_bodies.collect()), key=repr
+    )
+    seen = []
+    stream = stream_csv_files(spark, str(landing), REGISTRY_COLUMNS)
+    run_available(stream, lambda batch, _: seen.append(batch.count()), str(tmp_path / "cp"))
+    assert seen == [2]
