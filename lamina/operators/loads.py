@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lamina.streaming.versions import init_versions, record_version, version_path
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -111,3 +113,29 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], AUDIT_SCHEMA)
         raise
+
+
+def refresh_when_rows(df: DataFrame, target_root: str, batch_id: int, target: str, audit_path: str) -> int:
+    """FULL refresh that replaces the target only when the batch has rows.
+
+    The batch is written once, as version ``batch_id`` of the versioned table
+    at ``target_root``; it becomes the current version only if it holds rows.
+    An empty batch leaves the current version in place and is audited as
+    skipped.  Returns the rows written.
+    """
+    spark = df.sparkSession
+    init_versions(spark, target_root)
+    started = utc_now()
+    obs = Observation(f"refresh_{uuid.uuid4().hex}")
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(version_path(target_root, batch_id))
+        rows = int(obs.get.get("rows", 0))
+    except Exception as exc:
+        append_audit(spark, audit_path, target, "full", FAILED, 0, started, f"{type(exc).__name__}: {exc}"[:2000])
+        raise
+    if rows == 0:
+        append_audit(spark, audit_path, target, "full", SKIPPED, 0, started, "empty batch: target kept")
+        return 0
+    record_version(spark, target_root, batch_id)
+    append_audit(spark, audit_path, target, "full", SUCCESS, rows, started)
+    return rows

@@ -17,13 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.operators.loads import read_audit, write_load
+from lamina.operators.loads import read_audit, refresh_when_rows, write_load
 from lamina.operators.partitioned import with_load_date
 from lamina.operators.state import replace_by_key
 from lamina.plans.file_state import STATE_AS_OF, full_state
 from lamina.plans.registry import load_registry
 from lamina.plans.zones import DAILY_END_OFFSET, DAILY_START_OFFSET, FULL_AS_OF, mart_full, trusted_full
 from lamina.session import new_run_dir
+from lamina.streaming.versions import latest_version
 from lamina.sources.tables import read_table
 
 PARAM_KEY = ["zone", "dataset", "table_name"]
@@ -52,8 +53,9 @@ def run_full_loads(spark: SparkSession, root: str, run: str, as_of: dt.date = FU
     """Run the FULL zone loads into ``run``; returns the audit table path."""
     audit = f"{run}/audit"
     pub = read_table(spark, root, "pub_stats")
-    write_load(trusted_full(pub, as_of), f"{run}/trusted_publications", "trusted_publications", audit)
-    trusted = spark.read.parquet(f"{run}/trusted_publications")
+    # A FULL refresh replaces the trusted table only when it has rows.
+    refresh_when_rows(trusted_full(pub, as_of), f"{run}/trusted_publications", 0, "trusted_publications", audit)
+    trusted = spark.read.parquet(latest_version(spark, f"{run}/trusted_publications"))
     # The mart is partitioned by the day each row was loaded.
     mart = with_load_date(mart_full(trusted, as_of), as_of)
     write_load(mart, f"{run}/journal_mart", "journal_mart", audit, partition_by=["load_date"])

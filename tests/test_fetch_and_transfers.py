@@ -94,3 +94,15 @@ def test_partitioned_write_by_month_of_timestamp(spark, tmp_path):
     back = spark.read.parquet(path)
     got = {(r["id"], str(r[part]) if r[part] else None) for r in back.collect()}
     assert got == {(1, "2022-01-01"), (2, "2022-01-01"), (3, "2022-02-01"), (4, None)}
+
+
+def test_full_refresh_keeps_target_on_empty_batch(spark, tmp_path):
+    from lamina.operators.loads import refresh_when_rows
+    from lamina.streaming.versions import latest_version
+
+    root, audit = str(tmp_path / "t"), str(tmp_path / "audit")
+    assert refresh_when_rows(spark.range(4), root, 0, "t", audit) == 4
+    assert refresh_when_rows(spark.range(0), root, 1, "t", audit) == 0
+    assert spark.read.parquet(latest_version(spark, root)).count() == 4
+    outcomes = sorted(r["outcome"] for r in read_audit(spark, audit).collect())
+    assert outcomes == ["skipped", "success"]
