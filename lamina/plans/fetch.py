@@ -15,6 +15,8 @@ queries then show exactly what a fresh fetch would land.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ def _stamp() -> F.Column:
 # Statistics feeds -----------------------------------------------------------------
 
 
+def slice_requests(spark: SparkSession, feeds: list[str], start: dt.date, end: dt.date, days: int = 1) -> DataFrame:
+    """One request per feed and slice of ``days`` days covering [start, end).
+
+    Slices are half-open: each ends where the next starts, and the last is
+    clipped to ``end``.  Built with ``sequence`` and ``explode``, so the plan
+    of requests is a DataFrame, however long the span.
+    """
+    first, stop = F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date")
+    starts = F.sequence(first, F.date_sub(stop, 1), F.expr(f"interval {days} days"))
+    feed_list = spark.createDataFrame([(f,) for f in feeds], "feed string")
+    planned = feed_list.select("feed", F.explode(F.when(first < stop, starts)).alias("s"))
+    return planned.select(
+        "feed",
+        F.date_format("s", "yyyy-MM-dd").alias("slice_start"),
+        F.date_format(F.least(F.date_add("s", days), stop), "yyyy-MM-dd").alias("slice_end"),
+    )
+
+
 def feed_requests(responses: DataFrame) -> DataFrame:
     """One request per (feed, slice) that the landed responses name."""
     return responses.select("feed", "slice_start", "slice_end").distinct()

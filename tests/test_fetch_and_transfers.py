@@ -106,3 +106,13 @@ def test_full_refresh_keeps_target_on_empty_batch(spark, tmp_path):
     assert spark.read.parquet(latest_version(spark, root)).count() == 4
     outcomes = sorted(r["outcome"] for r in read_audit(spark, audit).collect())
     assert outcomes == ["skipped", "success"]
+
+
+def test_slice_requests_cover_the_span_once(spark):
+    from lamina.plans.fetch import slice_requests
+
+    rows = slice_requests(spark, ["a", "b"], dt.date(2021, 12, 30), dt.date(2022, 1, 6), days=3).collect()
+    per_feed = sorted((r["slice_start"], r["slice_end"]) for r in rows if r["feed"] == "a")
+    assert per_feed == [("2021-12-30", "2022-01-02"), ("2022-01-02", "2022-01-05"), ("2022-01-05", "2022-01-06")]
+    assert len(rows) == 6
+    assert slice_requests(spark, ["a"], dt.date(2022, 1, 1), dt.date(2022, 1, 1)).count() == 0
