@@ -116,3 +116,21 @@ def test_slice_requests_cover_the_span_once(spark):
     assert per_feed == [("2021-12-30", "2022-01-02"), ("2022-01-02", "2022-01-05"), ("2022-01-05", "2022-01-06")]
     assert len(rows) == 6
     assert slice_requests(spark, ["a"], dt.date(2022, 1, 1), dt.date(2022, 1, 1)).count() == 0
+
+
+def test_feed_fetch_lands_one_response_per_slice(spark):
+    from lamina.plans.fetch import feed_requests, fetch_feeds, landed_feed_answers
+
+    t = dt.datetime(2022, 6, 1, 2)
+    # Made-up responses: a retried slice (429 then 200) and a slice that only failed.
+    responses = spark.createDataFrame(
+        [
+            (1, "eph_stats", "2022-05-01", "2022-05-02", t, 429, "{}"),
+            (2, "eph_stats", "2022-05-01", "2022-05-02", t + dt.timedelta(minutes=5), 200, '{"data": []}'),
+            (3, "eph_stats", "2022-05-02", "2022-05-03", t, 500, "{}"),
+        ],
+        "response_id long, feed string, slice_start string, slice_end string, requested_at timestamp_ntz, http_status long, body string",
+    )
+    landed = fetch_feeds(feed_requests(responses), replay(landed_feed_answers(responses), ["feed", "slice_start", "slice_end"]))
+    got = {(r["slice_start"], r["http_status"]) for r in landed.collect()}
+    assert got == {("2022-05-01", 200), ("2022-05-02", 500)}
