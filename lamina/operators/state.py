@@ -44,6 +44,11 @@ def date_window(df: DataFrame, column: str, start: dt.date | None, end: dt.date
     return df
 
 
+def on_day(df: DataFrame, column: str, day: dt.date | str) -> DataFrame:
+    """Rows whose ``column`` (a date, or a date-time taken at its day) falls on ``day``."""
+    return df.where(F.to_date(F.col(column)) == F.lit(str(day)).cast("date"))
+
+
 def latest_rows(log: DataFrame, key: str, ts: str) -> DataFrame:
     """Distinct rows at the newest ``ts`` of each ``key``; ties all survive.
 
