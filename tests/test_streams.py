@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lamina.operators.loads import read_audit
 from lamina.plans.file_state import current_state
@@ -90,3 +91,18 @@ def test_registry_stream_loads_each_file_once(spark, tmp_path):
     assert per_file.where(F.col("count") > 1).count() == 0
     assert per_file.count() == drops.count()
     assert audit_rows.where(F.col("outcome") == "skipped").count() == 1
+
+
+def test_file_state_one_file_per_batch(spark, tmp_path):
+    log = read_table(spark, os.path.join(data_root(), "odd"), "status_log")
+    landing = str(tmp_path / "landing")
+    # Four files, newest rows first, read one file per micro-batch.
+    quarters = log.withColumn("q", F.ntile(4).over(Window.orderBy(F.desc_nulls_last("inserted_at"), "filename")))
+    for q in range(1, 5):
+        land(quarters.where(F.col("q") == q).drop("q"), landing, "status_log", f"p{q}")
+    out, cp, audit = str(tmp_path / "state"), str(tmp_path / "cp"), str(tmp_path / "audit")
+    batches = jobs.run_file_state(jobs.stream_table(spark, landing, "status_log", max_files_per_trigger=1), out, cp, audit)
+    assert batches == 4
+    state = spark.read.parquet(latest_version(spark, out))
+    full = current_state(log)
+    assert state.exceptAll(full).count() == 0 and full.exceptAll(state).count() == 0
