@@ -9,7 +9,8 @@ behind one key.  So articles are split by width:
   at most ``wide**2 / 2`` rows per article;
 * a pair that shares two wide articles is found from the wide articles' common
   authors, which only lists pairs that really qualify;
-* every candidate pair then counts the wide articles holding both authors.
+* every candidate pair then counts the wide articles holding both authors,
+  looking them up from whichever of its authors is on fewer wide articles.
 
 Only authors with at least two articles, and articles with at least two such
 authors, take part at all.
@@ -64,10 +65,22 @@ def pairs_sharing(ab: DataFrame, min_shared: int = 2, wide: int = WIDE_ARTICLE)
     candidates = narrow_counts.join(broad_pairs, ["author_a", "author_b"], "full").select(
         "author_a", "author_b", F.coalesce("narrow_shared", F.lit(0)).alias("narrow_shared")
     )
-    in_a = broad.select(F.col("author").alias("author_a"), "article")
-    in_b = broad.select(F.col("author").alias("author_b"), "article")
+    # Count the wide articles each candidate pair shares, probing from the
+    # author on fewer wide articles, so the probe grows with the shorter list.
+    reach = broad.groupBy("author").agg(F.count(F.lit(1)).alias("k"))
+    ka = reach.select(F.col("author").alias("author_a"), F.col("k").alias("ka"))
+    kb = reach.select(F.col("author").alias("author_b"), F.col("k").alias("kb"))
+    probed = candidates.select("author_a", "author_b").join(ka, "author_a").join(kb, "author_b")
+    a_first = F.col("ka") <= F.col("kb")
+    sides = probed.select(
+        "author_a", "author_b",
+        F.when(a_first, F.col("author_a")).otherwise(F.col("author_b")).alias("probe"),
+        F.when(a_first, F.col("author_b")).otherwise(F.col("author_a")).alias("other"),
+    )
+    probe_in = broad.select(F.col("author").alias("probe"), "article")
+    other_in = broad.select(F.col("author").alias("other"), "article")
     broad_counts = (
-        candidates.select("author_a", "author_b").join(in_a, "author_a").join(in_b, ["author_b", "article"])
+        sides.join(probe_in, "probe").join(other_in, ["other", "article"])
         .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("broad_shared"))
     )
     total = candidates.join(broad_counts, ["author_a", "author_b"], "left").select(
