@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from lamina.operators.loads import EmptyLoadError, read_audit, write_load
 from lamina.plans.fetch import follow_cursors
