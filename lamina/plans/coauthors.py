@@ -54,9 +54,12 @@ def pairs_sharing(ab: DataFrame, min_shared: int = 2, wide: int = WIDE_ARTICLE)
     )
 
     # Pairs of wide articles with their common authors; every pair of common
-    # authors shares both articles, so it qualifies.
-    x = broad.select(F.col("article").alias("art1"), "author")
-    y = broad.select(F.col("article").alias("art2"), "author")
+    # authors shares both articles, so it qualifies.  Only authors on two or
+    # more wide articles can link a pair of them.
+    reach = broad.groupBy("author").agg(F.count(F.lit(1)).alias("k"))
+    linking = broad.join(reach.where(F.col("k") >= 2).select("author"), "author", "left_semi")
+    x = linking.select(F.col("article").alias("art1"), "author")
+    y = linking.select(F.col("article").alias("art2"), "author")
     common = x.join(y, "author").where(F.col("art1") < F.col("art2"))
     ca = common.select("art1", "art2", F.col("author").alias("author_a"))
     cb = common.select("art1", "art2", F.col("author").alias("author_b"))
@@ -67,7 +70,6 @@ def pairs_sharing(ab: DataFrame, min_shared: int = 2, wide: int = WIDE_ARTICLE)
     )
     # Count the wide articles each candidate pair shares, probing from the
     # author on fewer wide articles, so the probe grows with the shorter list.
-    reach = broad.groupBy("author").agg(F.count(F.lit(1)).alias("k"))
     ka = reach.select(F.col("author").alias("author_a"), F.col("k").alias("ka"))
     kb = reach.select(F.col("author").alias("author_b"), F.col("k").alias("kb"))
     probed = candidates.select("author_a", "author_b").join(ka, "author_a").join(kb, "author_b")
