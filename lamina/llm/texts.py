@@ -109,3 +109,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, folds: int = 5) -> tuple[list[str], np.ndarray]:
+    """Texts and labels of at most ``rows`` labelled documents outside fold 0, picked by a hash of their ids."""
+    chosen = (
+        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
+        .select("doc_id", F.col(label).alias("_label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(rows)
+    )
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_label", "doc_id").toPandas().sort_values("doc_id")
+    return found["text"].tolist(), found["_label"].to_numpy(dtype=int)

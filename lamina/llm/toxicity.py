@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.llm.texts import LOWER, Block, blocks, fold, table
+from lamina.llm.texts import LOWER, Block, blocks, fold, labelled_sample, table
 
 # Words that open each part of a clause pattern, lower case.
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "pathetic", "worthless", "disgusting", "imbecile", "bastard")
@@ -227,17 +227,6 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 25) -> Model:
     return Model(insults, w[:-1], float(w[-1]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int = 5, rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
-    """Texts and labels of at most ``rows`` labelled documents outside fold 0, picked by a hash of their ids."""
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
-        .select("doc_id", F.col(label).alias("_label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(rows)
-    )
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_label", "doc_id").toPandas().sort_values("doc_id")
-    return found["text"].tolist(), found["_label"].to_numpy(dtype=int)
-
-
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, score and number of matched clauses of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +251,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     Repeated rows are scored each; an empty table gives no rows.
     """
     docs = table(spark, root, "documents")
-    model = fit(*labelled_sample(docs, table(spark, root, "labels"), "toxic"))
+    model = fit(*labelled_sample(docs, table(spark, root, "labels"), "toxic", TRAIN_ROWS))
     return score_texts(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_clauses",
