@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lamina.llm.bitmaps import bitmap, may_hold
 from lamina.llm.components import components
 from lamina.llm.texts import Block, Words, blocks, mix, table, words
 from lamina.session import new_run_dir
@@ -137,10 +138,17 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: tuple, freque
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, short array<long>")
 
 
-def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id and all distinct shingles of each document, sorted."""
+def whole_sets(docs: DataFrame, width: int, pairs: DataFrame) -> DataFrame:
+    """doc_id and all distinct shingles, sorted, of the documents in ``pairs`` (a, b).
+
+    A bitmap of their ids lets each task pass over the others, so no text is shuffled.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(pairs.select("a").union(pairs.select("b"))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column("doc_id").cast(pa.int64())
+            batch = batch.filter(pa.array(may_hold(wanted.value, ids.fill_null(-1).to_numpy())) if len(ids) else pa.array([], pa.bool_()))
             ids = batch.column("doc_id").cast(pa.int64())
             for block in blocks(batch.column("text")):
                 sets = [np.sort(values.view(np.int64)) for values, _ in text_sets(block, words(block), width)]
@@ -150,6 +158,29 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
+def shared_postings(merged: DataFrame) -> DataFrame:
+    """shingle, doc_id, n, place of the postings whose shingle more than one document may have.
+
+    Most rare shingles stand in one document.  Only their hashes are shuffled to
+    find that out; postings themselves are dealt out when they have company.
+    """
+    common = merged.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
+    shared = merged.sparkSession.sparkContext.broadcast(bitmap(common))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("short")
+            lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+            values = lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(lists)), lengths)
+            place = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            kept = may_hold(shared.value, values)
+            row = pa.array(row[kept])
+            yield pa.RecordBatch.from_arrays([pa.array(values[kept]), batch.column("doc_id").take(row), batch.column("n").take(row), pa.array(place[kept].astype(np.int32))], ["shingle", "doc_id", "n", "place"])
+
+    return merged.mapInArrow(run, "shingle long, doc_id long, n long, place int")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough; the smaller set is probed in the larger by binary search."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,16 +231,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     merged = short_lists(docs, width, percent, known_counts(profiled, "word"), known_counts(profiled, "shingle"))
     merged = stored("short", merged.join(nodes, "doc_id", "left_semi"))
-    postings = merged.select(F.posexplode("short").alias("place", "shingle"), "doc_id", "n")
+    postings = stored("postings", shared_postings(merged))
     heads = postings.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "n")).alias("pivot"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     lists = stored("lists", postings.join(heads.select("shingle", "pivot"), "shingle"))
 
     # First every list's members against its pivot.
     met = lists.select(F.struct("doc_id", "n", "place").alias("m"), "pivot").where("m.doc_id != pivot.doc_id").where(can_link("m", "pivot", percent))
     tried = stored("tried", met.select(F.greatest("m.doc_id", "pivot.doc_id").alias("a"), F.least("m.doc_id", "pivot.doc_id").alias("b")).distinct())
-    involved = lists.select("doc_id").distinct()
-    members = stored("sets", whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), width))
-    links = stored("links", linked(tried, members, percent))
+    links = stored("links", linked(tried, stored("tried_sets", whole_sets(docs, width, tried)), percent))
     joined = components(links)
 
     # Then the pairs of a list that are still apart: those outside its largest component against all others.
@@ -220,8 +249,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     strays = apart.where("component != main").select("shingle", row.alias("s"))
     others = apart.select("shingle", row.alias("o"))
     open_pairs = strays.join(others, "shingle").where("s.component != o.component and (o.component = o.main or s.doc_id > o.doc_id)").where(can_link("s", "o", percent))
-    rest = open_pairs.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored("more", linked(rest, members, percent))
+    rest = stored("rest", open_pairs.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+    more = stored("more", linked(rest, stored("rest_sets", whole_sets(docs, width, rest)), percent))
     final = components(joined.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     labelled = classes.join(final, "node", "left").select("x", "y", "n", F.coalesce("component", "node").alias("component"))
