@@ -111,19 +111,21 @@ def train(texts: list[str], good: np.ndarray, epochs: int = EPOCHS, seed: int =
     return Network(parts[0], parts[1], parts[2], float(parts[3][0]))
 
 
+def block_scores(texts: pa.Array, network: Network) -> np.ndarray:
+    """The probability of good quality of each whole text."""
+    scores = [network.score(block_maxima(block, network)) for block in blocks(texts)]
+    return np.concatenate(scores) if scores else np.zeros(0)
+
+
 def score_texts(docs: DataFrame, network: Network) -> DataFrame:
-    """``docs`` with a column ``score``: the probability of good quality of each whole text."""
+    """doc_id and score of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            scores = [shared.value.score(block_maxima(block, shared.value)) for block in blocks(texts)]
-            found = np.concatenate(scores) if scores else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "_score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(block_scores(batch.column("text"), shared.value), pa.float64())], ["doc_id", "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}, _score double")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Network:
@@ -139,10 +141,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     Without labels the untrained network scores.  Repeated rows are scored each.
     """
     docs = table(spark, root, "documents")
-    scored = score_texts(docs.select("doc_id", "text"), fit(docs, table(spark, root, "labels")))
-    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= GOOD).cast("int").alias("predicted"))
+    scored = score_texts(docs, fit(docs, table(spark, root, "labels")))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the network, learned from ``labelled`` and ``labels``, does not reject."""
-    return score_texts(docs, fit(labelled, labels)).where(F.col("_score") >= GOOD).drop("_score")
+    """The documents that the network, learned from ``labelled`` and ``labels``, does not reject, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(labelled, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(block_scores(batch.column("text"), shared.value) >= GOOD))
+
+    return docs.mapInArrow(run, docs.schema)

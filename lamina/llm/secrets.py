@@ -142,19 +142,19 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     path = f"{new_run_dir(docs.sparkSession, 'secrets')}/candidates"
     found.write.parquet(path)
     judged = judged_spans(docs.sparkSession.read.parquet(path))
-    hidden = judged.select("doc_id", "_row", F.array_sort(F.concat("live", "added")).alias("_hide")).where(F.size("_hide") > 0)
+    hidden = judged.select(F.col("_row").alias("row"), F.array_sort(F.concat("live", "added")).alias("hide")).where(F.size("hide") > 0).dropDuplicates(["row"])
     # Only texts with a candidate meet the spans; the others pass by without a shuffle.
     held = suspect(F.col("text"))
-    text = F.col("text")
+    text = F.col("doc.text")
 
     def cut(state: Column, s: Column) -> Column:
         out = F.when(s["start"] >= state["at"], F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_hide", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    met = docs.where(held).withColumn("_row", F.xxhash64("doc_id", "text")).join(hidden, ["doc_id", "_row"], "left")
-    changed = met.withColumn("text", F.when(F.col("_hide").isNotNull(), masked).otherwise(text))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_hide").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return docs.where(~held).unionByName(changed.select(*docs.columns))
+    masked = F.aggregate("hide", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    met = docs.where(held).select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(hidden, "row", "left")
+    met = met.select("doc", F.when(F.col("hide").isNotNull(), masked).otherwise(text).alias("masked"))
+    changes = {"text": F.col("masked"), "n_chars": F.when(F.col("masked") == text, F.col("doc")["n_chars"]).otherwise(F.length("masked"))} if "n_chars" in docs.columns else {"text": F.col("masked")}
+    columns = [changes.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema.fields]
+    return docs.where(~held).union(met.select(*columns))
