@@ -33,13 +33,17 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 BLANK, LINE_END = 0x20, 0x0A
 #: Bytes of text that share a lattice: the more, the more often its units repeat.
-BLOCK = 1 << 22
+BLOCK = 3 << 19
 #: What a byte of a character without a piece costs, in natural logs.
 BYTE_SCORE = -12.0
 #: Alternatives that hold a smaller share than this of their set are not opened.
 LEAST_SHARE = 1e-6
 
 
+#: Bytes of the character that each byte begins; 0 for bytes within one.
+LEAD = np.repeat(np.array([1, 0, 2, 3, 4], dtype=np.int8), [0x80, 0x40, 0x20, 0x10, 0x10])
+
+
 class Vocabulary(NamedTuple):
     """Pieces as bytes (the blank sign as a blank), their log-probabilities and their hashes.
 
@@ -110,8 +114,7 @@ def build_lattice(data: np.ndarray, unit_ends: np.ndarray, v: Vocabulary) -> Lat
     """The lattice of units laid end to end in ``data``; ``unit_ends`` holds for each byte where its unit ends."""
     n = len(data)
     sums, down = byte_sums(data)
-    at = np.arange(n)
-    lead = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
+    lead = LEAD[data]
     known = np.zeros(n, dtype=bool)
     found, i, length = [], np.flatnonzero(lead > 0), 1
     while len(i):  # places where some piece begins with the first ``length`` bytes
@@ -127,8 +130,8 @@ def build_lattice(data: np.ndarray, unit_ends: np.ndarray, v: Vocabulary) -> Lat
         known[here[lead[here] == length]] = True
         i, length = i[v.begins[top]], length + 1
     starts = np.flatnonzero(lead > 0)
-    owner = np.maximum(np.searchsorted(starts, at, side="right") - 1, 0)
-    unknown = at if len(starts) == 0 else at[~known[starts[owner]]]
+    lost = starts[~known[starts]]
+    unknown = (lost[:, None] + np.arange(4))[np.arange(4) < lead[lost][:, None]]
     found.append((unknown, 1, v.byte_ids[data[unknown]]))
 
     edges = np.bincount(np.concatenate([f[0] for f in found]), minlength=n)
@@ -137,7 +140,7 @@ def build_lattice(data: np.ndarray, unit_ends: np.ndarray, v: Vocabulary) -> Lat
     node_of = np.full(n + 1, -1)
     node_of[places] = np.arange(len(places))
     first = np.concatenate([[0], np.cumsum(edges[places])])
-    piece, target = np.zeros(first[-1], dtype=np.int64), np.zeros(first[-1], dtype=np.int64)
+    piece, target = np.zeros(first[-1], dtype=np.int32), np.zeros(first[-1], dtype=np.int32)
     filled = first[:-1].copy()
     for i, length, ids in reversed(found):
         node = node_of[i]
