@@ -59,8 +59,8 @@ def require(verdict: str, gate: str) -> None:
 def require_all(verdicts: DataFrame, gate: str, column: str = "verdict") -> None:
     """Raise ``GateError`` if any row of a verdict table did not pass.
 
-    Only the first failing row is fetched, for the message.
+    The message names every failing row; a verdict table has one row per rule.
     """
-    failing = verdicts.where(F.col(column) != PASS).limit(1).collect()
+    failing = verdicts.where(F.coalesce(F.col(column) != PASS, F.lit(True))).collect()
     if failing:
-        raise GateError(f"{gate}: {failing[0].asDict()}")
+        raise GateError(f"{gate}: " + "; ".join(str(row.asDict()) for row in failing))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lamina.streaming.versions import init_versions, record_version, version_path
+from lamina.operators.gates import EMPTY, PASS, unique
+from lamina.operators.partitioned import clustered
+from lamina.streaming.versions import init_versions, read_latest, record_version, version_path
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -86,7 +88,7 @@ def write_load(
         writer.parquet(path)
         rows = int(obs.get.get("rows", 0))
     except Exception as exc:
-        append_audit(spark, audit_path, target, mode, FAILED, 0, started, f"{type(exc).__name__}: {exc}"[:2000], source)
+        append_audit(spark, audit_path, target, mode, FAILED, 0, started, f"{type(exc).__name__}: {exc}", source)
         raise
     if fail_when_empty and rows == 0:
         append_audit(spark, audit_path, target, mode, FAILED, 0, started, "no rows written", source)
@@ -115,23 +117,29 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
         raise
 
 
-def refresh_when_rows(df: DataFrame, target_root: str, batch_id: int, target: str, audit_path: str) -> int:
+def refresh_when_rows(df: DataFrame, target_root: str, batch_id: int, target: str, audit_path: str, partition_by: str | None = None) -> int:
     """FULL refresh that replaces the target only when the batch has rows.
 
     The batch is written once, as version ``batch_id`` of the versioned table
     at ``target_root``; it becomes the current version only if it holds rows.
     An empty batch leaves the current version in place and is audited as
     skipped.  Returns the rows written.
+
+    With ``partition_by`` the version is partitioned by that column, and each
+    of its values is written by few tasks.
     """
     spark = df.sparkSession
     init_versions(spark, target_root)
+    if partition_by:
+        df = clustered(df, [partition_by])
     started = utc_now()
     obs = Observation(f"refresh_{uuid.uuid4().hex}")
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(version_path(target_root, batch_id))
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(version_path(target_root, batch_id))
         rows = int(obs.get.get("rows", 0))
     except Exception as exc:
-        append_audit(spark, audit_path, target, "full", FAILED, 0, started, f"{type(exc).__name__}: {exc}"[:2000])
+        append_audit(spark, audit_path, target, "full", FAILED, 0, started, f"{type(exc).__name__}: {exc}")
         raise
     if rows == 0:
         append_audit(spark, audit_path, target, "full", SKIPPED, 0, started, "empty batch: target kept")
@@ -139,3 +147,22 @@ def refresh_when_rows(df: DataFrame, target_root: str, batch_id: int, target: st
     record_version(spark, target_root, batch_id)
     append_audit(spark, audit_path, target, "full", SUCCESS, rows, started)
     return rows
+
+
+CHECKS_SCHEMA = "target string, check string, verdict string"
+
+
+def land(df: DataFrame, run: str, target: str, key: Sequence[str], partition_by: str | None = None) -> DataFrame:
+    """Land a zone load under ``run`` and return the table as it was written.
+
+    The target is replaced only when the batch has rows; the load is audited in
+    ``run``/audit, and the verdicts of its non-empty and duplicate-key checks
+    are reported in ``run``/checks.  A repeated key is reported, not refused:
+    an article may have several versions.
+    """
+    spark = df.sparkSession
+    rows = refresh_when_rows(df, f"{run}/{target}", 0, target, f"{run}/audit", partition_by)
+    landed = read_latest(spark, f"{run}/{target}", df.schema).select(*df.columns)
+    verdicts = [(target, "not_empty", PASS if rows else EMPTY), (target, "unique", unique(landed, key))]
+    spark.createDataFrame(verdicts, CHECKS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/checks")
+    return landed

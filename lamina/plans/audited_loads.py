@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.operators.loads import read_audit, refresh_when_rows, write_load
+from lamina.operators.loads import read_audit, refresh_when_rows, skip_load
 from lamina.operators.partitioned import with_load_date
 from lamina.operators.state import replace_by_key
 from lamina.plans.file_state import STATE_AS_OF, full_state
@@ -55,12 +55,15 @@ def run_full_loads(spark: SparkSession, root: str, run: str, as_of: dt.date = FU
     pub = read_table(spark, root, "pub_stats")
     # A FULL refresh replaces the trusted table only when it has rows.
     refresh_when_rows(trusted_full(pub, as_of), f"{run}/trusted_publications", 0, "trusted_publications", audit)
-    trusted = spark.read.parquet(latest_version(spark, f"{run}/trusted_publications"))
-    # The mart is partitioned by the day each row was loaded.
-    mart = with_load_date(mart_full(trusted, as_of), as_of)
-    write_load(mart, f"{run}/journal_mart", "journal_mart", audit, partition_by=["load_date"])
+    current = latest_version(spark, f"{run}/trusted_publications")
+    if current is None:
+        skip_load(spark, audit, "journal_mart", "full", "no trusted publications to load from")
+    else:
+        # The mart is partitioned by the day each row was loaded.
+        mart = with_load_date(mart_full(spark.read.parquet(current), as_of), as_of)
+        refresh_when_rows(mart, f"{run}/journal_mart", 0, "journal_mart", audit, "load_date")
     log = read_table(spark, root, "status_log")
-    write_load(full_state(log, STATE_AS_OF), f"{run}/file_state", "file_state", audit)
+    refresh_when_rows(full_state(log, STATE_AS_OF), f"{run}/file_state", 0, "file_state", audit)
     load_registry(read_table(spark, root, "csv_drops"), f"{run}/registry", audit)
     return audit
 

@@ -1,16 +1,10 @@
 """Author pairs who published at least two articles together.
 
 Authors are compared by their normalized name (trimmed, blanks collapsed,
-upper-cased).  The exact answer needs the pairs that co-occur on articles, but
-listing every pair of a very wide article would put a quadratic number of rows
-behind one key.  So articles are split by width:
-
-* narrow articles (at most ``wide`` authors) list their pairs by a self-join,
-  at most ``wide**2 / 2`` rows per article;
-* a pair that shares two wide articles is found from the wide articles' common
-  authors, which only lists pairs that really qualify;
-* every candidate pair then counts the wide articles holding both authors,
-  looking them up from whichever of its authors is on fewer wide articles.
+upper-cased).  Every article lists each of its pairs once, and pairs are counted
+with partial sums on the map side.  An article's authors are dealt into blocks of
+about ``BLOCK`` by their hash, and its pairs are listed per pair of blocks, so a
+very wide article is many small pieces of work instead of one key.
 
 Only authors with at least two articles, and articles with at least two such
 authors, take part at all.
@@ -24,8 +18,8 @@ from pyspark.sql import functions as F
 from lamina.functions.text import collapsed_upper
 from lamina.sources.tables import read_table
 
-# Articles with more authors than this are handled without listing their pairs.
-WIDE_ARTICLE = 64
+# Authors of an article that are paired with each other in one piece of work.
+BLOCK = 64
 
 
 def authorships(pub_authors: DataFrame) -> DataFrame:
@@ -37,63 +31,21 @@ def authorships(pub_authors: DataFrame) -> DataFrame:
     )
 
 
-def pairs_sharing(ab: DataFrame, min_shared: int = 2, wide: int = WIDE_ARTICLE) -> DataFrame:
+def pairs_sharing(ab: DataFrame, min_shared: int = 2, block: int = BLOCK) -> DataFrame:
     """(author_a, author_b, shared_articles) with author_a < author_b and at least ``min_shared`` articles."""
     active = ab.groupBy("author").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
     ab = ab.join(active.select("author"), "author", "left_semi")
-    width = ab.groupBy("article").agg(F.count(F.lit(1)).alias("width")).where(F.col("width") >= 2)
-    ab = ab.join(width, "article")
-    narrow = ab.where(F.col("width") <= wide).select("article", "author")
-    broad = ab.where(F.col("width") > wide).select("article", "author")
-
-    left = narrow.select("article", F.col("author").alias("author_a"))
-    right = narrow.select("article", F.col("author").alias("author_b"))
-    narrow_counts = (
-        left.join(right, "article").where(F.col("author_a") < F.col("author_b"))
-        .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("narrow_shared"))
-    )
-
-    # Pairs of wide articles with their common authors; every pair of common
-    # authors shares both articles, so it qualifies.  Only authors on two or
-    # more wide articles can link a pair of them.
-    reach = broad.groupBy("author").agg(F.count(F.lit(1)).alias("k"))
-    linking = broad.join(reach.where(F.col("k") >= 2).select("author"), "author", "left_semi")
-    x = linking.select(F.col("article").alias("art1"), "author")
-    y = linking.select(F.col("article").alias("art2"), "author")
-    common = x.join(y, "author").where(F.col("art1") < F.col("art2"))
-    ca = common.select("art1", "art2", F.col("author").alias("author_a"))
-    cb = common.select("art1", "art2", F.col("author").alias("author_b"))
-    broad_pairs = ca.join(cb, ["art1", "art2"]).where(F.col("author_a") < F.col("author_b")).select("author_a", "author_b").distinct()
-
-    candidates = narrow_counts.join(broad_pairs, ["author_a", "author_b"], "full").select(
-        "author_a", "author_b", F.coalesce("narrow_shared", F.lit(0)).alias("narrow_shared")
-    )
-    # Count the wide articles each candidate pair shares, probing from the
-    # author on fewer wide articles, so the probe grows with the shorter list.
-    ka = reach.select(F.col("author").alias("author_a"), F.col("k").alias("ka"))
-    kb = reach.select(F.col("author").alias("author_b"), F.col("k").alias("kb"))
-    probed = candidates.select("author_a", "author_b").join(ka, "author_a").join(kb, "author_b")
-    a_first = F.col("ka") <= F.col("kb")
-    sides = probed.select(
-        "author_a", "author_b",
-        F.when(a_first, F.col("author_a")).otherwise(F.col("author_b")).alias("probe"),
-        F.when(a_first, F.col("author_b")).otherwise(F.col("author_a")).alias("other"),
-    )
-    probe_in = broad.select(F.col("author").alias("probe"), "article")
-    other_in = broad.select(F.col("author").alias("other"), "article")
-    broad_counts = (
-        sides.join(probe_in, "probe").join(other_in, ["other", "article"])
-        .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("broad_shared"))
-    )
-    total = candidates.join(broad_counts, ["author_a", "author_b"], "left").select(
-        "author_a", "author_b",
-        (F.col("narrow_shared") + F.coalesce("broad_shared", F.lit(0))).cast("bigint").alias("shared_articles"),
-    )
-    return total.where(F.col("shared_articles") >= min_shared)
+    blocks = F.ceil(F.count(F.lit(1)) / block).cast("int")
+    width = ab.groupBy("article").agg(F.count(F.lit(1)).alias("width"), blocks.alias("blocks")).where(F.col("width") >= 2)
+    dealt = ab.join(width, "article").select("article", "author", F.pmod(F.hash("author"), F.col("blocks")).alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    left = dealt.select("article", F.col("own").alias("i"), F.col("other").alias("j"), F.col("author").alias("author_a"))
+    right = dealt.select("article", F.col("other").alias("i"), F.col("own").alias("j"), F.col("author").alias("author_b"))
+    pairs = left.join(right, ["article", "i", "j"]).where(F.col("author_a") < F.col("author_b"))
+    return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).cast("bigint").alias("shared_articles")).where(F.col("shared_articles") >= min_shared)
 
 
-def coauthor_pairs(spark: SparkSession, root: str, wide: int = WIDE_ARTICLE) -> DataFrame:
-    return pairs_sharing(authorships(read_table(spark, root, "pub_authors")), 2, wide)
+def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return pairs_sharing(authorships(read_table(spark, root, "pub_authors")))
 
 
 # Reference SQL (DuckDB dialect): every pair on every article, counted.

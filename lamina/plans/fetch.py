@@ -28,9 +28,6 @@ from lamina.sources.property_pages import FIRST, PAGE
 from lamina.sources.tables import read_table
 from lamina.sources.transport import Transport, replay
 
-# Safety bound on cursor rounds for a live service whose chains are unknown.
-MAX_CURSOR_ROUNDS = 10_000
-
 
 def _stamp() -> F.Column:
     return F.localtimestamp()
@@ -106,12 +103,15 @@ def landed_page_answers(pages: DataFrame) -> DataFrame:
     return first.select("chain_id", "cursor", F.lit(200).alias("status"), F.col("p.body").alias("body"))
 
 
-def follow_cursors(chains: DataFrame, transport: Transport, landing: str, audit: str, max_rounds: int = MAX_CURSOR_ROUNDS) -> int:
-    """Fetch every chain page by page into ``landing``; returns the rounds run."""
+def follow_cursors(chains: DataFrame, transport: Transport, landing: str, audit: str) -> int:
+    """Fetch every chain to its end, page by page, into ``landing``; returns the rounds run.
+
+    A cursor already asked for is not asked again, so a chain that loops ends too.
+    """
     spark = chains.sparkSession
     requests = first_page_requests(chains)
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         answered = transport(requests).select(
             "db_name", "chain_id", F.nullif("cursor", F.lit(FIRST)).alias("start_cursor"),
             F.lit(rounds).alias("round"), _stamp().alias("fetched_at"), "status", "body",
@@ -131,8 +131,7 @@ def follow_cursors(chains: DataFrame, transport: Transport, landing: str, audit:
             .distinct()
         )
         if requests.isEmpty():
-            break
-    return rounds
+            return rounds
 
 
 def fetch_property_pages(spark: SparkSession, root: str, transport: Transport | None = None) -> DataFrame:

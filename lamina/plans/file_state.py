@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lamina.operators.loads import land
 from lamina.operators.state import datetime_window, latest_rows, replace_by_key
 from lamina.schemas import LOG_COLUMNS, STATE_COLUMNS
+from lamina.session import new_run_dir
 from lamina.sources.tables import read_table
 
 STATE_AS_OF = dt.date(2022, 7, 1)
@@ -46,14 +48,15 @@ def daily_state_refresh(prior: DataFrame, log: DataFrame, as_of: dt.date) -> Dat
 
 
 def file_state_full(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
-    """Current state of every publication file, rebuilt from the whole log."""
-    return full_state(read_table(spark, root, "status_log"), as_of)
+    """Current state of every publication file, rebuilt from the whole log and landed."""
+    return land(full_state(read_table(spark, root, "status_log"), as_of), new_run_dir(spark, "file_state"), "file_state", ["filename"])
 
 
 def file_state_incremental(spark: SparkSession, root: str, as_of: dt.date = LAST_CRAWL_DAY) -> DataFrame:
     """The state as of the day before, refreshed with one day of log rows."""
     log = read_table(spark, root, "status_log")
-    return daily_state_refresh(full_state(log, as_of - ONE_DAY), log, as_of)
+    refreshed = daily_state_refresh(full_state(log, as_of - ONE_DAY), log, as_of)
+    return land(refreshed, new_run_dir(spark, "file_state"), "file_state", ["filename"])
 
 
 def work_queue(state: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def work_queue(state: DataFrame) -> DataFrame:
 
 
 def file_work_queue(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
-    return work_queue(file_state_full(spark, root, as_of))
+    return work_queue(full_state(read_table(spark, root, "status_log"), as_of))
 
 
 def pending_work(log: DataFrame, state: DataFrame, as_of: dt.date) -> DataFrame:
@@ -104,13 +107,13 @@ def status_log_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def file_status_funnel(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
     """Distinct files per publisher and current status."""
-    state = file_state_full(spark, root, as_of)
+    state = full_state(read_table(spark, root, "status_log"), as_of)
     return state.groupBy("publisher_full_name", "status").agg(F.count_distinct("filename").alias("files"))
 
 
 def stuck_files(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF, threshold_days: int = 14) -> DataFrame:
     """Files waiting for download or upload since before as_of minus the threshold."""
-    state = file_state_full(spark, root, as_of)
+    state = full_state(read_table(spark, root, "status_log"), as_of)
     cutoff = F.lit(str(as_of - dt.timedelta(days=threshold_days))).cast("date").cast("timestamp_ntz")
     waiting = state.where(F.col("status").isin("SCRAPED", "DOWNLOADED") & (F.col("inserted_at") < cutoff))
     return waiting.select(

@@ -26,9 +26,12 @@ def csv_records(files: DataFrame) -> DataFrame:
     def records(batches):
         import csv
         import io
+        import sys
 
         import pandas as pd
 
+        csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
+
         def frame(rows):
             return pd.DataFrame(rows, columns=["file_name", "dropped_at", "record_no", "fields"])
 

@@ -24,8 +24,8 @@ def brute_pairs(rows):
     return {pair: n for pair, n in shared.items() if n >= 2}
 
 
-@pytest.mark.parametrize("wide", [2, 3, 64])
-def test_coauthor_pairs_match_brute_force(spark, wide):
+@pytest.mark.parametrize("block", [1, 2, 64])
+def test_coauthor_pairs_match_brute_force(spark, block):
     # Made-up author lists: spelling variants, blanks, a NULL name, repeated
     # rows and one wide article sharing authors with narrow ones.
     rows = [
@@ -37,7 +37,7 @@ def test_coauthor_pairs_match_brute_force(spark, wide):
         (None, "ann lee"),
     ]
     df = spark.createDataFrame(rows, "DocArticleUuid string, AuthName string")
-    got = {(r["author_a"], r["author_b"]): r["shared_articles"] for r in pairs_sharing(authorships(df), 2, wide).collect()}
+    got = {(r["author_a"], r["author_b"]): r["shared_articles"] for r in pairs_sharing(authorships(df), 2, block).collect()}
     assert got == brute_pairs(rows)
 
 
