@@ -125,6 +125,10 @@ SITE_PAGES = _struct(("url", S), ("fetched_at", TS_NTZ), ("html", S))
 
 CSV_DROPS = _struct(("file_name", S), ("dropped_at", TS_NTZ), ("body", S))
 
+# Answers of the file hosts, and files downloaded but not yet published.
+FILE_RESPONSES = T.StructType([T.StructField("link", T.StringType()), T.StructField("body", T.StringType()), T.StructField("http_status", T.LongType())])
+STORED_FILES = T.StructType([T.StructField("filename", T.StringType()), T.StructField("body", T.StringType()), T.StructField("stored_at", T.TimestampNTZType())])
+
 RAW_TABLES: dict[str, T.StructType] = {
     "pub_stats": PUB_STATS,
     "pub_authors": PUB_AUTHORS,
@@ -138,6 +142,8 @@ RAW_TABLES: dict[str, T.StructType] = {
     "property_pages": PROPERTY_PAGES,
     "site_pages": SITE_PAGES,
     "csv_drops": CSV_DROPS,
+    "file_responses": FILE_RESPONSES,
+    "stored_files": STORED_FILES,
 }
 
 # Which statistics feed lands in which raw table, and the key a delta replaces by.
