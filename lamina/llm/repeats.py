@@ -69,10 +69,9 @@ def anchors(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def count_surroundings(docs: DataFrame) -> DataFrame:
-    """anchor, around, k, parts: how often each surrounding occurs (k) and how many different ones its anchor has.
+    """anchor, around, contested of every anchor that occurs more than once; ``around`` is one of its surroundings.
 
-    Surroundings that are neither repeated nor contested are left out.  Counts
-    are summed within each batch before they are dealt out by anchor.
+    Counts are summed within each batch and each task before they are shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,10 +81,9 @@ def count_surroundings(docs: DataFrame) -> DataFrame:
                 around, first, k = np.unique(around, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[first].view(np.int64)), pa.array(around.view(np.int64)), pa.array(k)], ["anchor", "around", "k"])
 
-    dealt = docs.select("text").mapInArrow(run, "anchor long, around long, k long").repartition("anchor")
-    counted = dealt.groupBy("anchor", "around").agg(F.sum("k").alias("k"))
-    contested = counted.groupBy("anchor").agg(F.count("*").alias("parts")).where("parts > 1")
-    return counted.join(contested, "anchor", "left").where("k > 1 or parts > 1")
+    counted = docs.select("text").mapInArrow(run, "anchor long, around long, k long").groupBy("anchor")
+    ends = counted.agg(F.min("around").alias("around"), F.max("around").alias("other"), F.sum("k").alias("k")).where("k > 1")
+    return ends.select("anchor", "around", (F.col("around") != F.col("other")).alias("contested"))
 
 
 def occurrences(docs: DataFrame, repeated: DataFrame, contested: DataFrame) -> DataFrame:
@@ -198,15 +196,17 @@ def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
         return spark.read.parquet(f"{run_dir}/{name}")
 
     counted = stored("counted", count_surroundings(docs))
-    repeated, contested = counted.where("k > 1"), counted.where("parts > 1")
-    found = stored("found", occurrences(docs, repeated.select("around"), contested.select("anchor").distinct()))
+    found = stored("found", occurrences(docs, counted.where("not contested").select("around"), counted.where("contested").select("anchor")))
 
-    surroundings = found.where("content is not null").select("anchor", "around", "before", "content").join(contested.select("anchor", "around", "parts"), ["anchor", "around"]).dropDuplicates(["around"])
+    # Every place of a repeated or contested surrounding is in ``found``, so its counts are those of the corpus.
+    whole = found.groupBy("around").agg(F.count("*").alias("k"), F.max("size").alias("end")).where("k > 1").select("around", F.lit(0).cast("long").alias("first"), F.col("end").cast("long").alias("end"))
+    surroundings = stored("surroundings", found.where("content is not null").select("anchor", "around", "before", "content").dropDuplicates(["around"]))
+    parts = surroundings.groupBy("anchor").agg(F.count("*").alias("parts")).where("parts > 1")
+    surroundings = surroundings.join(parts, "anchor")
     matched = index_groups(surroundings.where(F.col("parts") <= group)).unionByName(compare_by_hash(surroundings.where(F.col("parts") > group)))
-    places = found.select("_row", "start", "size", "around")
-    whole = places.join(repeated.select("around"), "around").select("_row", "start", (F.col("start") + F.col("size")).alias("end"))
-    partly = places.join(stored("matched", matched), "around").select("_row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
-    return whole.union(partly)
+    marks = stored("marks", whole.union(matched.select("around", "first", (F.col("last") + LENGTH).alias("end"))).groupBy("around").agg(F.min("first").alias("first"), F.max("end").alias("end")))
+    places = found.select("_row", "start", "around").join(marks, "around")
+    return places.select("_row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -218,7 +218,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bytes, because a cut may fall within a character.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
-    spans = repeated_spans(rows).distinct().groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    found = repeated_spans(rows).distinct().groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    path = f"{new_run_dir(docs.sparkSession, 'repeats')}/spans"
+    found.write.parquet(path)
+    spans = docs.sparkSession.read.parquet(path)
+    touched = docs.sparkSession.sparkContext.broadcast(bitmap(spans.select("_row")))
+
+    def pick(met: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(touched.value, batch.column("_row").to_numpy()) == met))
+
+        return rows.mapInArrow(run, rows.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,7 +247,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             n_bytes, n_removed, n_spans, digests = zip(*facts, strict=True) if facts else ((),) * 4
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)), pa.array(digests, pa.string())], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = rows.join(spans, "_row", "left").select("doc_id", "text", "spans")
+    # Only texts that lose something are shuffled to their spans.
+    joined = pick(True).join(spans, "_row", "left").select("doc_id", "text", "spans")
+    joined = joined.union(pick(False).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
     return joined.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
