@@ -33,6 +33,8 @@ from lamina.session import new_run_dir
 
 #: Words and shingles whose frequency every task knows.
 COMMON = 1 << 16
+#: Shingles that a task holds at once while it looks for frequent ones.
+HELD_SHINGLES = 1 << 21
 #: Bits that tell early how much two sets differ.
 PARITY_BITS = 512
 
@@ -76,19 +78,30 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
                     sums.append(values.sum(dtype=np.uint64))
                     mixed.append(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
                     seen_shingles.append(values)
+                if sum(map(len, seen_shingles)) > HELD_SHINGLES:
+                    yield from frequent(seen_shingles)
             n = len(sizes)
             yield rows("set", batch.column("doc_id").cast(pa.int64()), np.array(sizes, dtype=np.int64), np.array(sums, dtype=np.uint64), np.array(mixed, dtype=np.uint64), n)
             if n == 0:
                 continue
-            values, counts = np.unique(np.concatenate(seen_shingles), return_counts=True)
-            kept = counts > 2
-            yield rows("shingle", None, counts[kept], values[kept], values[kept], int(kept.sum()))
+            yield from frequent(seen_shingles)
             order = np.concatenate([v for v, _ in seen_words])
             values, back = np.unique(order, return_inverse=True)
             counts = np.bincount(back, np.concatenate([c for _, c in seen_words]), len(values)).astype(np.int64) if len(values) else np.zeros(0, dtype=np.int64)
             kept = counts > 7
             yield rows("word", None, counts[kept], values[kept], values[kept], int(kept.sum()))
 
+    def frequent(seen: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Shingles that more than two of the texts since the last call have; sorted in place to spare memory."""
+        values = np.concatenate(seen) if seen else np.zeros(0, dtype=np.uint64)
+        seen.clear()
+        values.sort()
+        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, dtype=np.int64)
+        counts = np.diff(np.append(first, len(values)))
+        kept = counts > 2
+        found = values[first[kept]]
+        yield rows("shingle", None, counts[kept], found, found, len(found))
+
     def rows(kind: str, ids: pa.Array | None, n: np.ndarray, x: np.ndarray, y: np.ndarray, count: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([kind] * count, pa.string()), ids if ids is not None else pa.nulls(count, pa.int64()), pa.array(n.astype(np.int64)), pa.array(x.view(np.int64)), pa.array(y.view(np.int64))],

@@ -24,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from lamina.llm.texts import Block, _power_tables, blocks, mix, table
