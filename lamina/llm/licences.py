@@ -1,13 +1,13 @@
 """Licence notices in texts, by a classifier trained on templates.
 
-Each paragraph is read in windows of WINDOW words that overlap by half.  A
-logistic regression over hashed single words and word pairs gives each window a
-probability per licence family and for "unknown".  It is trained on notices
+Each paragraph (up to a blank line) is read in windows of WINDOW words that
+overlap by half.  Stretches of a window that hold most word pairs of a template
+are candidates, for every family on its own.  A logistic regression over hashed
+single words and word pairs gives each stretch a probability per licence family
+and for "unknown".  It is trained on notices
 made from the templates (words dropped, other words around them) against
 paragraphs of the corpus.  The least probability that counts is set on
-paragraphs kept out of training, so that next to none of them passes.  A
-prediction stands only if the window also holds most word pairs of one of the
-family's templates.
+paragraphs kept out of training, so that next to none of them passes.
 """
 
 from __future__ import annotations
@@ -48,8 +48,10 @@ WINDOW = 48
 SLOTS = 1 << 14
 #: Documents whose paragraphs stand for "unknown" in training, at most.
 TRAIN_ROWS = 1_000
-#: Share of a template's word pairs that confirms a prediction.
+#: Share of a template's word pairs that a notice holds at least.
 CONFIRMED = 0.75
+#: What a foreign word inside a notice costs, in word pairs.
+FOREIGN = 0.25
 
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[ord(c) for c in ".,;:()[]{}\"'!?*#/<>|"]] = ord(" ")
@@ -69,10 +71,10 @@ class Windows(NamedTuple):
 def windows(block: Block) -> Windows:
     """Windows over all paragraphs of a block; punctuation counts as blank."""
     found = words(Block(block.first, PLAIN[block.data], block.bounds))
-    lines = np.union1d(np.flatnonzero(block.data == ord("\n")), block.bounds)
-    line = np.searchsorted(lines, found.starts, side="right")
+    line = np.searchsorted(np.flatnonzero(block.data == ord("\n")), found.starts)
+    text = np.searchsorted(block.bounds, found.starts, side="right")
     n = len(line)
-    first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if n else np.zeros(0, dtype=np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (line[1:] > line[:-1] + 1) | (text[1:] != text[:-1])])) if n else np.zeros(0, dtype=np.int64)
     last = np.concatenate([first[1:], [n]])[:len(first)]
     parts = np.maximum(1, -(-(last - first - WINDOW // 2) // (WINDOW // 2)))
     step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -160,28 +162,60 @@ def train(corpus: list[str], seed: int = 3, epochs: int = 60) -> Classifier:
     return classifier._replace(least=min(max(least, 0.5), 0.95))
 
 
+def stretches(own: np.ndarray, template: np.ndarray) -> list[tuple[int, int, float]]:
+    """(first pair, last pair, similarity) of the parts of a window that hold enough of a template's pairs, apart from each other."""
+    at = np.flatnonzero(np.isin(own, template))
+    best = None
+    for i, a in enumerate(at):
+        seen = set()
+        for b in at[i:]:
+            seen.add(int(own[b]))
+            if len(seen) >= CONFIRMED * len(template):
+                value = len(seen) - FOREIGN * (b - a + 1 - len(seen))
+                if best is None or value > best[0]:
+                    best = value, int(a), int(b), len(seen) / len(template)
+    if best is None:
+        return []
+    _, a, b, similar = best
+    return [*stretches(own[:a], template), (a, b, similar), *((b + 1 + x, b + 1 + y, z) for x, y, z in stretches(own[b + 1:], template))]
+
+
 def search(block: Block, classifier: Classifier) -> list[tuple[int, int, int, int, float, float]]:
-    """(row, family, first byte, end byte, probability, similarity) of every confirmed notice of a block's texts."""
+    """(row, family, first byte, end byte, probability, similarity) of every confirmed notice of a block's texts.
+
+    Of overlapping finds of one family the most similar stands.
+    """
     w = windows(block)
     if len(w.word) == 0:
         return []
-    p = classifier.probabilities(w)
-    found = []
-    for i in np.flatnonzero(1 - p[:, UNKNOWN] >= classifier.least):
-        family = int(p[i, :UNKNOWN].argmax())
-        own = w.pair[w.begin[i]:w.end[i]]
-        similar, template = max(((float(np.isin(t, own).mean()), k) for k, (f, t) in enumerate(classifier.templates) if f == family), default=(0.0, 0))
-        if similar < CONFIRMED:
-            continue
-        at = w.begin[i] + np.flatnonzero(np.isin(own, classifier.templates[template][1]))
-        start, end = int(w.first_byte[at[0]]), int(w.last_byte[min(at[-1] + 1, len(w.word) - 1)])
+    known = np.unique(np.concatenate([t for _, t in classifier.templates]))
+    hits = np.concatenate([[0], np.cumsum(known[np.minimum(np.searchsorted(known, w.pair), len(known) - 1)] == w.pair)])
+    least = CONFIRMED * min(len(t) for _, t in classifier.templates)
+    spots = {}
+    for i in np.flatnonzero(hits[w.end] - hits[w.begin] >= least):
+        # The last word's pair reaches out of the window.
+        own = w.pair[w.begin[i]:w.end[i] - 1]
+        for family, template in classifier.templates:
+            if np.isin(template, own).mean() >= CONFIRMED:
+                for a, b, similar in stretches(own, template):
+                    spot = family, int(w.begin[i]) + a, int(w.begin[i]) + b + 2
+                    spots[spot] = max(similar, spots.get(spot, 0.0))
+    if not spots:
+        return []
+    family, begin, end = np.array(list(spots)).T
+    p = classifier.probabilities(w._replace(begin=begin, end=end))
+    chance = p[np.arange(len(p)), family]
+    # Against "unknown" alone, so that a second family beside it takes nothing away.
+    likely = chance / (chance + p[:, UNKNOWN]) >= classifier.least
+    found, taken = [], {}
+    for k, similar in sorted(enumerate(spots.values()), key=lambda x: (-x[1], begin[x[0]] - end[x[0]], begin[x[0]])):
+        start, stop = int(w.first_byte[begin[k]]), int(w.last_byte[end[k] - 1])
         row = int(np.searchsorted(block.bounds, start, side="right")) - 1
-        if found and found[-1][0] == row and found[-1][1] == family and start < found[-1][3]:
-            if similar <= found[-1][5]:
-                continue
-            found.pop()
-        found.append((row, family, start - int(block.bounds[row]), end - int(block.bounds[row]), float(p[i, family]), similar))
-    return found
+        others = taken.setdefault((row, int(family[k])), [])
+        if likely[k] and all(stop <= a or b <= start for a, b in others):
+            others.append((start, stop))
+            found.append((row, int(family[k]), start - int(block.bounds[row]), stop - int(block.bounds[row]), float(chance[k]), similar))
+    return sorted(found, key=lambda f: (f[0], f[2], f[1]))
 
 
 def find_licences(docs: DataFrame, classifier: Classifier) -> DataFrame:
