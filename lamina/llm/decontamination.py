@@ -114,11 +114,12 @@ def search(block: Block, items: Items) -> list[tuple[int, int, int, int, int]]:
     half = items.edits[item] + 1
     band = diagonal // half
     found = []
-    keys = np.concatenate([np.stack([row, item, band]), np.stack([row, item, band - 1])], axis=1)
-    code = (keys[0] * len(items.ids) + keys[1]) * (1 << 34) + keys[2] + (1 << 33)
+    # Only the pairs of row and item that occur are numbered: all possible ones would not fit beside the band.
+    owners, owner = np.unique(row * len(items.ids) + item, return_inverse=True)
+    code = np.concatenate([owner * (1 << 34) + band, owner * (1 << 34) + band - 1]) + (1 << 33)
     code, counts = np.unique(code, return_counts=True)
     owner, band = np.divmod(code, 1 << 34)
-    row, item = np.divmod(owner, len(items.ids))
+    row, item = np.divmod(owners[owner], len(items.ids))
     kept = counts >= items.needed[item]
     row, item, band = row[kept], item[kept], band[kept] - (1 << 33)
     for i in np.unique(item):
