@@ -62,9 +62,4 @@ def write_parallelism(spark: SparkSession) -> int:
     Given explicitly, so adaptive execution does not coalesce a small input
     into one task that then writes every output partition's file in turn.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
-    try:
-        value = int(configured)
-    except ValueError:
-        value = 0
-    return max(value, spark.sparkContext.defaultParallelism, 1)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
