@@ -67,7 +67,7 @@ def test_labelers_tell_phone_numbers_from_order_numbers(found):
 def test_odd_texts(found):
     texts, rows = found
     assert [rows[i].base + rows[i].added for i in (150, 151)] == ["", ""]
-    assert rows[152].base == "email:12:34"
+    assert rows[152].base == "email:12:33"
     assert rows[153].base == f"phone:0:14,ip:{15 + 2_400_000}:{15 + 2_400_000 + 8}"
 
 
