@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.operators.loads import AUDIT_SCHEMA, init_audit
+from lamina.operators.loads import LoadContext, append_records, init_audit
 from lamina.operators.partitioned import write_partitioned
 from lamina.schemas import PUB_STATS, TREATMENTS
 from lamina.session import new_run_dir, write_parallelism
@@ -96,9 +96,9 @@ def backfill(
         F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_written"),
         now.alias("started_at"),
         now.alias("finished_at"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields])
+    )
     init_audit(spark, audit)
-    report.coalesce(1).write.mode("append").parquet(audit)
+    append_records(report, audit, LoadContext(process="backfill", zone="raw", process_date=end))
     return report
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.operators.loads import land
+from lamina.operators.loads import LoadContext, ZoneTable
 from lamina.operators.state import datetime_window, latest_rows, replace_by_key
 from lamina.schemas import LOG_COLUMNS, STATE_COLUMNS
 from lamina.session import new_run_dir
@@ -47,16 +47,33 @@ def daily_state_refresh(prior: DataFrame, log: DataFrame, as_of: dt.date) -> Dat
     return replace_by_key(prior.select(*STATE_COLUMNS), batch, ["filename"])
 
 
+def with_day(state: DataFrame) -> DataFrame:
+    return state.withColumn("day", F.to_date("inserted_at"))
+
+
+def state_table(run: str, state: DataFrame, as_of: dt.date) -> ZoneTable:
+    """The written file state, partitioned by the day of its rows; a file may be in several states at once, but in each only once."""
+    context = LoadContext("load_file_state", "trusted", "transfers", as_of)
+    return ZoneTable(run, "file_state", with_day(state).schema, ["filename", "status"], "day", context)
+
+
+def land_state(log: DataFrame, run: str, as_of: dt.date) -> DataFrame:
+    """Write the state of the whole log so far under ``run``; returns it as written."""
+    state = full_state(log, as_of)
+    return state_table(run, state, as_of).refresh(with_day(state)).drop("day")
+
+
 def file_state_full(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
     """Current state of every publication file, rebuilt from the whole log and landed."""
-    return land(full_state(read_table(spark, root, "status_log"), as_of), new_run_dir(spark, "file_state"), "file_state", ["filename"])
+    return land_state(read_table(spark, root, "status_log"), new_run_dir(spark, "file_state"), as_of)
 
 
 def file_state_incremental(spark: SparkSession, root: str, as_of: dt.date = LAST_CRAWL_DAY) -> DataFrame:
-    """The state as of the day before, refreshed with one day of log rows."""
-    log = read_table(spark, root, "status_log")
-    refreshed = daily_state_refresh(full_state(log, as_of - ONE_DAY), log, as_of)
-    return land(refreshed, new_run_dir(spark, "file_state"), "file_state", ["filename"])
+    """The landed state of the day before, with the files of one day's log rows replaced."""
+    log, run = read_table(spark, root, "status_log"), new_run_dir(spark, "file_state")
+    prior = land_state(log, run, as_of - ONE_DAY)
+    batch = current_state(log, as_of, as_of + ONE_DAY)
+    return state_table(run, prior, as_of).replace(with_day(batch), ["filename"]).drop("day")
 
 
 def work_queue(state: DataFrame) -> DataFrame:
@@ -98,13 +115,17 @@ def crawl_run_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def status_log_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_keys(log: DataFrame) -> DataFrame:
     """Log key groups (filename, status, inserted_at) holding more than one row."""
-    log = read_table(spark, root, "status_log")
     groups = log.groupBy("filename", "status", "inserted_at").agg(F.count(F.lit(1)).alias("rows"))
     return groups.where(F.col("rows") > 1)
 
 
+def status_log_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The repeated keys of the status log."""
+    return duplicate_keys(read_table(spark, root, "status_log"))
+
+
 def file_status_funnel(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
     """Distinct files per publisher and current status."""
     state = full_state(read_table(spark, root, "status_log"), as_of)

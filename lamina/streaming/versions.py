@@ -28,15 +28,20 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest recorded version (below ``before`` when given)."""
+def latest_id(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest recorded version's batch id (below ``before`` when given)."""
     versions = _versions(spark, root)
     if versions is None:
         return None
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
-    row = versions.agg(F.max("batch_id").alias("b")).first()
-    return None if row is None or row["b"] is None else version_path(root, row["b"])
+    return versions.agg(F.max("batch_id").alias("b")).first()["b"]
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest recorded version (below ``before`` when given)."""
+    newest = latest_id(spark, root, before)
+    return None if newest is None else version_path(root, newest)
 
 
 def init_versions(spark: SparkSession, root: str) -> None:

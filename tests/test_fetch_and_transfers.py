@@ -6,9 +6,9 @@ import json
 
 from lamina.operators.loads import EmptyLoadError, read_audit, write_load
 from lamina.plans.fetch import follow_cursors
-from lamina.plans.transfers import download_stage, upload_stage
+from lamina.plans.transfers import FILE_SCHEMA, download_stage, upload_stage
 from lamina.schemas import LOG_COLUMNS, STATE_COLUMNS
-from lamina.sources.transport import replay
+from lamina.sources.transport import NO_ANSWER, replay
 
 
 def page(next_cursor):
@@ -52,22 +52,36 @@ def test_download_then_upload(spark, tmp_path):
             state_row("f1", "http://files.example/f1", "SCRAPED", t),
             state_row("f2", "http://files.example/f2", "SCRAPED", t),  # its link has no file
             state_row("f3", "http://files.example/f3", "UPLOADED", t),
+            state_row("f4", "http://files.example/f4", "SCRAPED", t),  # its host refuses
         ],
         schema,
     )
     # A made-up file mirror answering one link.
-    mirror = spark.createDataFrame([("http://files.example/f1", 200, bytearray(b"%PDF-f1"))], "link string, status int, body binary")
+    answers = [("http://files.example/f1", 200, bytearray(b"%PDF-f1")), ("http://files.example/f4", 403, bytearray(b"no"))]
+    mirror = spark.createDataFrame(answers, "link string, status int, body binary")
     raw = str(tmp_path / "raw")
-    down = download_stage(state, replay(mirror, ["link"]), raw, t + dt.timedelta(days=1))
+    down = download_stage(state, replay(mirror, ["link"], missing=NO_ANSWER), raw, t + dt.timedelta(days=1))
     outcomes = {(r["filename"], r["outcome"], r["size"]) for r in down.transfers.collect()}
-    assert outcomes == {("f1", "SUCCESS", 7), ("f2", "ERROR", 0)}
+    assert outcomes == {("f1", "SUCCESS", 7), ("f2", "ERROR", 0), ("f4", "FAILED", 0)}
     after = {r["filename"]: r["status"] for r in down.state.collect()}
-    assert after == {"f1": "DOWNLOADED", "f2": "SCRAPED", "f3": "UPLOADED"}
+    assert after == {"f1": "DOWNLOADED", "f2": "SCRAPED", "f3": "UPLOADED", "f4": "SCRAPED"}
     up = upload_stage(down.state, spark.read.parquet(raw), str(tmp_path / "published"), t + dt.timedelta(days=2))
     assert {r["filename"]: r["status"] for r in up.state.collect()}["f1"] == "UPLOADED"
     assert [r["filename"] for r in spark.read.parquet(str(tmp_path / "published")).collect()] == ["f1"]
 
 
+def test_the_newest_stored_file_is_published(spark, tmp_path):
+    t = dt.datetime(2022, 6, 1)
+    schema = ", ".join(f"{c} string" for c in STATE_COLUMNS[:-1]) + ", inserted_at timestamp_ntz"
+    state = spark.createDataFrame([state_row("f", "l", "DOWNLOADED", t), state_row("gone", "l", "DOWNLOADED", t)], schema)
+    # Made-up copies: the older one is longer.
+    copies = [("f", t, 9, bytearray(b"older one")), ("f", t + dt.timedelta(days=1), 3, bytearray(b"new"))]
+    store = spark.createDataFrame(copies, FILE_SCHEMA)
+    done = upload_stage(state, store, str(tmp_path / "published"), t + dt.timedelta(days=2))
+    assert [bytes(r.content) for r in spark.read.parquet(str(tmp_path / "published")).collect()] == [b"new"]
+    assert {(r.filename, r.outcome, r.size) for r in done.transfers.collect()} == {("f", "SUCCESS", 3), ("gone", "ERROR", 0)}
+
+
 def test_empty_required_load_is_audited_as_failed(spark, tmp_path):
     empty = spark.createDataFrame([], "x int")
     audit = str(tmp_path / "audit")
