@@ -248,7 +248,7 @@ class ZoneTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_latest(spark, self.path, self.schema).select(*self.schema.names)
 
-    def _write(self, df: DataFrame, mode: str) -> int:
+    def _write(self, df: DataFrame, mode: str) -> DataFrame:
         spark = df.sparkSession
         init_versions(spark, self.path)
         version = latest_id(spark, self.path)
@@ -256,32 +256,34 @@ class ZoneTable:
             df.select(*self.schema.names), self.path, 0 if version is None else version + 1, self.name, f"{self.run}/audit",
             self.partition_by, self.unique_key, mode, self.context, may_empty=mode == "daily",
         )
-        verdicts = [(self.name, "not_empty", PASS if rows else EMPTY), (self.name, "unique", unique(self.read(spark), self.unique_key))]
+        written = self.read(spark)
+        verdicts = [(self.name, "not_empty", PASS if rows else EMPTY), (self.name, "unique", unique(written, self.unique_key))]
         report_checks(spark, f"{self.run}/checks", verdicts)
-        return rows
+        return written
 
     def refresh(self, df: DataFrame) -> DataFrame:
         """Replace the whole table by ``df``; returns the table as it is then."""
-        self._write(df, "full")
-        return self.read(df.sparkSession)
+        return self._write(df, "full")
 
     def replace(self, batch: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> DataFrame:
         """Replace the rows whose ``keys`` the batch holds by the batch; returns the table as it is then.
 
         ``changed`` may name more keys whose rows go although the batch has none
-        for them.  Without rows and keys nothing is written.
+        for them; there a NULL key means the rows without one, which else stay
+        and pile up.  Without rows and keys nothing is written.
         """
         spark = batch.sparkSession
         staged = f"{self.run}/{self.name}_batch/{uuid.uuid4().hex}"
         batch.select(*self.schema.names).write.parquet(staged)
         landed = spark.read.schema(self.schema).parquet(staged)
-        gone = landed.select(*keys) if changed is None else changed.select(*keys).union(landed.select(*keys))
-        if gone.isEmpty():
+        gone = (landed if changed is None else changed).select(*keys).distinct()
+        if landed.isEmpty() and gone.isEmpty():
             skip_load(spark, f"{self.run}/audit", self.name, "daily", "empty batch: target kept", context=self.context)
             return self.read(spark)
-        kept = self.read(spark).join(gone.distinct(), list(keys), "left_anti").select(*self.schema.names)
-        self._write(kept.unionByName(landed), "daily")
-        return self.read(spark)
+        before = self.read(spark)
+        same = [before[k] == gone[k] if changed is None else before[k].eqNullSafe(gone[k]) for k in keys]
+        kept = before.join(gone, same, "left_anti").select(*self.schema.names)
+        return self._write(kept.unionByName(landed), "daily")
 
 
 def land(df: DataFrame, run: str, target: str, key: Sequence[str], partition_by: str | None = None, context: LoadContext = NO_CONTEXT) -> DataFrame:

@@ -51,21 +51,22 @@ def with_day(state: DataFrame) -> DataFrame:
     return state.withColumn("day", F.to_date("inserted_at"))
 
 
-def state_table(run: str, state: DataFrame, as_of: dt.date) -> ZoneTable:
-    """The written file state, partitioned by the day of its rows; a file may be in several states at once, but in each only once."""
+def state_table(run: str, state: DataFrame, as_of: dt.date, partition_by: str | None = None) -> ZoneTable:
+    """The written file state; a file may be in several states at once, but in each only once."""
     context = LoadContext("load_file_state", "trusted", "transfers", as_of)
-    return ZoneTable(run, "file_state", with_day(state).schema, ["filename", "status"], "day", context)
+    return ZoneTable(run, "file_state", state.schema, ["filename", "status"], partition_by, context)
 
 
 def land_state(log: DataFrame, run: str, as_of: dt.date) -> DataFrame:
     """Write the state of the whole log so far under ``run``; returns it as written."""
     state = full_state(log, as_of)
-    return state_table(run, state, as_of).refresh(with_day(state)).drop("day")
+    return state_table(run, state, as_of).refresh(state)
 
 
 def file_state_full(spark: SparkSession, root: str, as_of: dt.date = STATE_AS_OF) -> DataFrame:
-    """Current state of every publication file, rebuilt from the whole log and landed."""
-    return land_state(read_table(spark, root, "status_log"), new_run_dir(spark, "file_state"), as_of)
+    """Current state of every publication file, rebuilt from the whole log and landed partitioned by the day of its rows."""
+    state = with_day(full_state(read_table(spark, root, "status_log"), as_of))
+    return state_table(new_run_dir(spark, "file_state"), state, as_of, "day").refresh(state).drop("day")
 
 
 def file_state_incremental(spark: SparkSession, root: str, as_of: dt.date = LAST_CRAWL_DAY) -> DataFrame:
@@ -73,7 +74,7 @@ def file_state_incremental(spark: SparkSession, root: str, as_of: dt.date = LAST
     log, run = read_table(spark, root, "status_log"), new_run_dir(spark, "file_state")
     prior = land_state(log, run, as_of - ONE_DAY)
     batch = current_state(log, as_of, as_of + ONE_DAY)
-    return state_table(run, prior, as_of).replace(with_day(batch), ["filename"]).drop("day")
+    return state_table(run, prior, as_of).replace(batch, ["filename"])
 
 
 def work_queue(state: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def file_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current file state kept up to date from the streamed status log."""
     run = new_run_dir(spark, "file_state_stream")
     jobs.run_file_state(jobs.stream_table(spark, root, "status_log"), f"{run}/state", f"{run}/cp", f"{run}/audit")
-    return _latest(spark, f"{run}/state", jobs.STATE_SCHEMA)
+    return jobs.file_state_table(f"{run}/state").read(spark)
 
 
 def raw_feed_stream_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +54,14 @@ def raw_feed_stream_merge(spark: SparkSession, root: str) -> DataFrame:
         jobs.stream_table(spark, root, "feed_responses"), initial, "publications_stats",
         f"{run}/pub_stats", f"{run}/cp", f"{run}/audit",
     )
-    path = latest_version(spark, f"{run}/pub_stats")
-    return spark.read.schema(RAW_TABLES["pub_stats"]).parquet(path) if path else initial
+    return jobs.feed_table(f"{run}/pub_stats", "publications_stats").read(spark).select(*RAW_TABLES["pub_stats"].names)
+
+
+def stream_late_watermark_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows per status and day, counted from a stream whose old days close."""
+    run = new_run_dir(spark, "day_counts")
+    jobs.run_day_counts(jobs.stream_table(spark, root, "status_log"), f"{run}/counts", f"{run}/cp")
+    return _latest(spark, f"{run}/counts", jobs.DAY_COUNTS_SCHEMA)
 
 
 def registry_csv_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -4,17 +4,20 @@ The log is landed in two files with the newer rows first, so the second run
 sees late, older rows; the final tables must equal one batch pass.
 """
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from lamina.operators.loads import read_audit
+from lamina.operators.loads import init_audit, read_audit
 from lamina.plans.file_state import current_state
 from lamina.plans.raw_feeds import merge_feed
 from lamina.sources.tables import read_table
 from lamina.streaming import jobs
+from lamina.streaming.buckets import BucketedTable
 from lamina.streaming.versions import latest_version
 from tests.conftest import data_root
 
@@ -49,7 +52,7 @@ def test_file_state_and_counts_survive_restart(spark, root, tmp_path):
         jobs.run_running_aggregate(jobs.status_counts(jobs.stream_table(spark, landing, "status_log")), counts_out, counts_cp)
     # A run with nothing new changes nothing.
     assert jobs.run_file_state(jobs.stream_table(spark, landing, "status_log"), out, cp, audit) == 0
-    state = spark.read.parquet(latest_version(spark, out))
+    state = jobs.file_state_table(out).read(spark)
     full = current_state(log)
     assert state.exceptAll(full).count() == 0 and full.exceptAll(state).count() == 0
     assert read_audit(spark, audit).count() == 2
@@ -58,23 +61,54 @@ def test_file_state_and_counts_survive_restart(spark, root, tmp_path):
     assert counts.exceptAll(want).count() == 0 and want.exceptAll(counts).count() == 0
 
 
-def test_feed_merge_stream_equals_batch_merge(spark, root, tmp_path):
+@pytest.mark.parametrize("older_first", [True, False])
+def test_feed_merge_stream_equals_batch_merge(spark, root, tmp_path, older_first):
     responses = read_table(spark, root, "feed_responses")
-    first, second = halves(responses, "requested_at")
-    second = second.where(F.col("requested_at").isNotNull())
+    newer, older = halves(responses, "requested_at")
     landing = str(tmp_path / "landing")
     initial = read_table(spark, root, "pub_stats")
     out, cp, audit = str(tmp_path / "pub"), str(tmp_path / "cp"), str(tmp_path / "audit")
-    for part, rows in (("a", second), ("b", first)):  # older responses land first
+    for part, rows in zip("ab", (older, newer) if older_first else (newer, older)):
         land(rows, landing, "feed_responses", part)
         jobs.run_feed_merge(jobs.stream_table(spark, landing, "feed_responses"), initial, "publications_stats", out, cp, audit)
-    streamed = spark.read.parquet(latest_version(spark, out))
+    streamed = jobs.feed_table(out, "publications_stats").read(spark).select(*initial.columns)
     batch = merge_feed(responses, initial, "publications_stats").merged
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     ok = responses.where((F.col("feed") == "publications_stats") & (F.col("http_status") == 200)).count()
     assert read_audit(spark, audit).count() == ok
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table, audit = BucketedTable(str(tmp_path / "t"), StructType.fromDDL("k string, n int"), "k", 8), str(tmp_path / "audit")
+    table.create(spark)
+    init_audit(spark, audit)
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(60)] + [(None, i) for i in range(9)], table.schema)
+    table.seed(rows, "t", audit)
+    before = table.files(spark)
+    one = spark.createDataFrame([("k7", 700)], table.schema)
+    change = lambda prior: prior.where("k IS NULL OR k != 'k7'").unionByName(one)
+    for _ in range(2):  # the second time is a replay
+        table.update(one, 0, change, "t", audit)
+    after = table.files(spark)
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert sorted(map(str, table.read(spark).collect())) == sorted(map(str, change(rows).collect()))
+    assert read_audit(spark, audit).count() == 2
+
+
+def test_late_rows_are_dropped_only_after_their_day_closed(spark, tmp_path):
+    day = lambda n, hour=12: dt.datetime(2022, 1, 1, hour) + dt.timedelta(days=n)
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "counts"), str(tmp_path / "cp")
+    # Made-up log rows in four deliveries; the third comes late, its first row far too late.
+    parts = [[day(0), day(0), None], [day(20)], [day(0), day(14), day(19)], [day(21), day(40)]]
+    schema = read_table(spark, os.path.join(data_root(), "sf0.001"), "status_log").schema
+    for part, times in zip("abcd", parts):
+        rows = [tuple({"status": "SCRAPED", "inserted_at": t}.get(c) for c in schema.names) for t in times]
+        land(spark.createDataFrame(rows, schema), landing, "status_log", part)
+        jobs.run_day_counts(jobs.stream_table(spark, landing, "status_log"), out, cp)
+    got = {r.day: r.rows for r in spark.read.parquet(latest_version(spark, out)).collect()}
+    assert got == {day(n).date(): 2 if n == 0 else 1 for n in (0, 14, 19, 20, 21, 40)}
+
+
 def test_registry_stream_loads_each_file_once(spark, tmp_path):
     drops = read_table(spark, os.path.join(data_root(), "sf0.01"), "csv_drops")
     landing = str(tmp_path / "landing")
@@ -103,6 +137,6 @@ def test_file_state_one_file_per_batch(spark, tmp_path):
     out, cp, audit = str(tmp_path / "state"), str(tmp_path / "cp"), str(tmp_path / "audit")
     batches = jobs.run_file_state(jobs.stream_table(spark, landing, "status_log", max_files_per_trigger=1), out, cp, audit)
     assert batches == 4
-    state = spark.read.parquet(latest_version(spark, out))
+    state = jobs.file_state_table(out).read(spark)
     full = current_state(log)
     assert state.exceptAll(full).count() == 0 and full.exceptAll(state).count() == 0
