@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.llm.bitmaps import bitmap, may_hold
-from lamina.llm.texts import Block, _power_tables, blocks, mix, table
+from lamina.llm.texts import Block, _power_tables, blocks, mix, portions, table
 from lamina.session import new_run_dir
 
 LENGTH = 200
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return rows.mapInArrow(run, rows.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             kept, facts = [], []
             for text, found in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data, at, pieces, runs = (text.as_py() or "").encode(), 0, [], 0
