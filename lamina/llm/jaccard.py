@@ -35,8 +35,9 @@ from lamina.session import new_run_dir
 COMMON = 1 << 16
 #: Shingles that a task holds at once while it looks for frequent ones.
 HELD_SHINGLES = 1 << 21
-#: Bits that tell early how much two sets differ.
-PARITY_BITS = 512
+#: Bits that tell early how much two sets differ; those of sets with over LARGE shingles soon all differ, so these have wider ones too.
+PARITY_BITS, WIDE_BITS = 512, 8192
+LARGE = 1000
 
 
 def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,14 +128,14 @@ def looked_up(known: tuple[np.ndarray, np.ndarray], values: np.ndarray) -> np.nd
     return np.where(hashes[place] == values, ranks[place], 0.0)
 
 
-def parity(values: np.ndarray) -> np.ndarray:
-    """PARITY_BITS bits, each telling whether an odd number of a set's shingles falls on it."""
-    odd = np.bincount((values >> np.uint64(20)).astype(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+def parity(values: np.ndarray, width: int = PARITY_BITS) -> np.ndarray:
+    """``width`` bits, each telling whether an odd number of a set's shingles falls on it."""
+    odd = np.bincount((values >> np.uint64(20)).astype(np.int64) & (width - 1), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def short_lists(docs: DataFrame, width: int, percent: int, common: tuple, frequent: tuple) -> DataFrame:
-    """doc_id, n, parity bits, and the shingles of each document whose lists are merged, rarest first."""
+    """doc_id, n, parity bits (and wide ones of large sets), and the shingles of each document whose lists are merged, rarest first."""
     known = docs.sparkSession.sparkContext.broadcast((common, frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: tuple, freque
                 found = words(block)
                 weight = np.concatenate([np.round(8 * looked_up(common, found.hashes)), np.zeros(width)])
                 weight = sum(weight[k:k + len(found.hashes)] for k in range(width)).astype(np.uint64)
-                sizes, lists, bits = [], [], []
+                sizes, lists, bits, wide = [], [], [], []
                 for values, places in text_sets(block, found, width):
                     n = len(values)
                     rank = (np.round(32 * looked_up(frequent, values)).astype(np.uint64) << np.uint64(53)) | (np.minimum(weight[places], np.uint64(4095)) << np.uint64(41)) | (values >> np.uint64(23))
@@ -153,12 +154,13 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: tuple, freque
                     lists.append(values[np.argsort(rank)[:merged]])
                     sizes.append(n)
                     bits.append(parity(values))
+                    wide.append(parity(values, WIDE_BITS) if n > LARGE else None)
                 offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32))
                 merged = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists).view(np.int64)))
                 bits = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(np.concatenate(bits)))
-                yield pa.RecordBatch.from_arrays([ids.slice(block.first, block.rows), pa.array(sizes, pa.int64()), merged, bits], ["doc_id", "n", "short", "bits"])
+                yield pa.RecordBatch.from_arrays([ids.slice(block.first, block.rows), pa.array(sizes, pa.int64()), merged, bits, pa.array(wide, pa.list_(pa.int64()))], ["doc_id", "n", "short", "bits", "wide"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, short array<long>, bits array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, short array<long>, bits array<long>, wide array<long>")
 
 
 def whole_sets(docs: DataFrame, width: int, pairs: DataFrame) -> DataFrame:
@@ -204,17 +206,18 @@ def shared_postings(merged: DataFrame) -> DataFrame:
     return merged.mapInArrow(run, "shingle long, doc_id long, n long, place int")
 
 
-def close_pairs(pairs: DataFrame, merged: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose parity bits do not rule them out.
+def close_pairs(pairs: DataFrame, merged: DataFrame, percent: int, column: str = "bits") -> DataFrame:
+    """The pairs (a, b) whose parity bits do not rule them out; a pair without bits in ``column`` stays.
 
     A shingle that only one of two sets has changes one bit, so the sets differ
     in at least as many shingles as their bits do.  This spares most pairs of a
     large group the transport of their sets.
     """
-    bits = merged.select("doc_id", "n", "bits")
+    bits = merged.select("doc_id", "n", column)
     met = pairs.join(bits.toDF("a", "n", "x"), "a").join(bits.toDF("b", "m", "y"), "b")
     apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
-    return met.where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b").distinct()
+    ruled_out = (100 + percent) * apart > (100 - percent) * (F.col("n") + F.col("m"))
+    return met.where(~F.coalesce(ruled_out, F.lit(False))).select("a", "b").distinct()
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -274,7 +277,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # First every list's members against its pivot.
     met = lists.select(F.struct("doc_id", "n", "place").alias("m"), "pivot").where("m.doc_id != pivot.doc_id").where(can_link("m", "pivot", percent))
     tried = stored("tried", met.select(F.greatest("m.doc_id", "pivot.doc_id").alias("a"), F.least("m.doc_id", "pivot.doc_id").alias("b")).distinct())
-    close = stored("close", close_pairs(tried, merged, percent))
+    # Wide bits, a kilobyte each, are met only by the few pairs that the others leave.
+    close = stored("close", close_pairs(stored("near", close_pairs(tried, merged, percent)), merged, percent, "wide"))
     links = stored("links", linked(close, stored("close_sets", whole_sets(docs, width, close)), percent))
     joined = components(links)
 
@@ -286,7 +290,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     strays = apart.where("component != main").select("shingle", row.alias("s"))
     others = apart.select("shingle", row.alias("o"))
     open_pairs = strays.join(others, "shingle").where("s.component != o.component and (o.component = o.main or s.doc_id > o.doc_id)").where(can_link("s", "o", percent))
-    rest = stored("rest", close_pairs(open_pairs.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), merged, percent))
+    untried = open_pairs.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = stored("rest", close_pairs(stored("rest_near", close_pairs(untried, merged, percent)), merged, percent, "wide"))
     more = stored("more", linked(rest, stored("rest_sets", whole_sets(docs, width, rest)), percent))
     final = components(joined.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
