@@ -23,7 +23,9 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 #: The value's own length counts for assignments, the whole match for the others.
 KINDS = (("assign", ASSIGN, 6), ("access", r"AKIA[A-Z0-9]+", 20), ("hex", r"[0-9a-f]{24,}", 24))
 #: A long run of letters and digits: a secret only if the same value stands in a candidate of another kind and is owner-specific.
-BARE = ("bare", r"[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+", 12)
+BARE = ("bare", r"[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+", 12)
+#: The same value inside a longer run, as in ``AUTH=VALUE``, ``?key=VALUE`` or ``/path/VALUE``: the parts between a run's ``=``, ``/`` and dots.
+PART = ("bare", r"[A-Za-z+_-]*+[0-9][A-Za-z0-9+_-]*+", 12)
 #: Distinct owners or repositories from which on a value counts as a widely copied example.
 EXAMPLE_OWNERS = 3
 
@@ -56,7 +58,7 @@ def spans(text: Column, kind: str, pattern: str, least: int, rank: int) -> Colum
 def suspect(text: Column) -> Column:
     """Whether a text can hold a candidate: cheap tests first, so that most texts never meet a pattern."""
     assign = (F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))) & text.rlike(ASSIGN)
-    digits = text.rlike("[0-9]") & text.rlike(r"[A-Za-z0-9+/_=-]{12}") & text.rlike(r"(?=[A-Za-z0-9+/_=-]{12})[A-Za-z+/_=-]*+[0-9]")
+    digits = text.rlike("[0-9]") & text.rlike(r"[A-Za-z0-9+/_.=-]{12}") & text.rlike(r"(?=[A-Za-z0-9+/_.=-]{12})[A-Za-z+/_.=-]*+[0-9]")
     return F.coalesce(assign | F.contains(text, F.lit("AKIA")) | digits | text.rlike(KINDS[2][1]), F.lit(False))
 
 
@@ -74,7 +76,7 @@ def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     by_kind = [spans(text, *kind, rank) for rank, kind in enumerate(KINDS)]
     found = docs.where(suspect(F.col("text"))).select(
         "doc_id", F.xxhash64("doc_id", "text").alias("_row"), F.col(repository).alias("_repository"), F.col(owner).alias("_owner"),
-        F.array_sort(F.concat(*by_kind)).alias("base"), spans(text, *BARE, len(KINDS)).alias("bare"),
+        F.array_sort(F.concat(*by_kind)).alias("base"), F.array_distinct(F.concat(*(spans(text, *loose, len(KINDS)) for loose in (BARE, PART)))).alias("bare"),
     )
     apart = F.filter("bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
     return found.withColumn("bare", apart)

@@ -36,9 +36,6 @@ REPORTS = ("said", "says", "wrote", "writes", "called", "claimed", "quoted", "re
 
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
-#: Words on either side of a hit that the grammar reads, if the clause is that long.
-REACH = 12
-
 #: What a clause pattern may hold besides its insult or threat.
 PATTERNS = [(kind, *flags) for kind in ("insult", "threat") for flags in itertools.product((False, True), repeat=3)]
 
@@ -144,16 +141,13 @@ def matched_clauses(text: str | None, lexicon: Lexicon) -> list[tuple[int, int,
     for hit in lexicon.hit.finditer(low):
         if hit.start() < done:
             continue
-        left = max((m.end() for m in CLAUSE_END.finditer(low, max(done, hit.start() - 40 * REACH), hit.start())), default=max(done, hit.start() - 40 * REACH))
+        left = max((m.end() for m in CLAUSE_END.finditer(low, done, hit.start())), default=done)
         end = CLAUSE_END.search(low, hit.end())
-        right = min(end.start() if end else len(low), hit.end() + 40 * REACH)
-        near = list(WORD.finditer(low, left, right))
-        at = next((i for i, w in enumerate(near) if w.end() > hit.start()), len(near))
-        near = near[max(0, at - REACH):at + REACH + 1]
-        pattern = clause_pattern([w.group() for w in near], lexicon)
+        done = end.start() if end else len(low)
+        clause = list(WORD.finditer(low, left, done))
+        pattern = clause_pattern([w.group() for w in clause], lexicon)
         if pattern is not None:
-            found.append((near[0].start(), near[-1].end(), pattern))
-            done = near[-1].end()
+            found.append((clause[0].start(), clause[-1].end(), pattern))
     return found
 
 
