@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.llm.texts import LOWER, Block, blocks, table
+from lamina.llm.texts import LOWER, Block, blocks, portions, table
 
 Q = 8
 #: One edit is allowed for so many bytes of an item.
@@ -180,7 +180,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in portions(whole, "text")):
                 clean = np.ones(batch.num_rows, dtype=bool)
                 for block in blocks(batch.column("text")):
                     clean[[block.first + row for row, *_ in search(block, shared.value)]] = False

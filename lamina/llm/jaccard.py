@@ -307,5 +307,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest doc_id."""
-    groups = near_duplicates(docs, width, percent)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Written first, so that Spark knows their size: while the ids are few it sends them to the texts and not the texts to them.
+    path = f"{new_run_dir(docs.sparkSession, 'jaccard')}/removed"
+    near_duplicates(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)

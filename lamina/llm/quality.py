@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.llm.texts import Block, blocks, fold, labelled_sample, table
+from lamina.llm.texts import Block, blocks, fold, labelled_sample, portions, table
 
 WIDTH = 6
 FILTERS = 12
@@ -150,7 +150,7 @@ def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(fit(labelled, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             yield batch.filter(pa.array(block_scores(batch.column("text"), shared.value) >= GOOD))
 
     return docs.mapInArrow(run, docs.schema)
