@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.operators.loads import LoadContext, ZoneTable
-from lamina.operators.state import datetime_window, latest_rows, replace_by_key
+from lamina.operators.state import datetime_window, latest_rows
 from lamina.schemas import LOG_COLUMNS, STATE_COLUMNS
 from lamina.session import new_run_dir
 from lamina.sources.tables import read_table
@@ -41,12 +41,6 @@ def full_state(log: DataFrame, as_of: dt.date) -> DataFrame:
     return current_state(log, None, as_of + ONE_DAY)
 
 
-def daily_state_refresh(prior: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
-    """DAILY load: the state of files logged in [as_of, as_of + 1 day] replaces theirs in ``prior``."""
-    batch = current_state(log, as_of, as_of + ONE_DAY)
-    return replace_by_key(prior.select(*STATE_COLUMNS), batch, ["filename"])
-
-
 def with_day(state: DataFrame) -> DataFrame:
     return state.withColumn("day", F.to_date("inserted_at"))
 
