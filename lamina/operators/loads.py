@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lamina.operators.gates import EMPTY, PASS, unique
-from lamina.operators.partitioned import clustered
+from lamina.operators.partitioned import clustered, partition_column
 from lamina.streaming.versions import init_versions, latest_id, read_latest, record_version, version_path
 
 AUDIT_SCHEMA = T.StructType(
@@ -223,6 +223,35 @@ def report_checks(spark: SparkSession, path: str, verdicts: Sequence[tuple[str,
     spark.createDataFrame(list(verdicts), CHECKS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
+def append_once(
+    df: DataFrame, run: str, target: str, load: str, date_column: str, spread_by: Sequence[str] = (), context: LoadContext = NO_CONTEXT
+) -> DataFrame:
+    """Add ``df`` to the table ``target`` under the folder ``run``, by day of ``date_column``; returns the table as it is then.
+
+    Every load has a folder of its own in the table, named ``load``, so a load
+    that runs again replaces what it wrote before and leaves one audit record.
+    A load without rows adds no files to it.  Whether the table then holds rows is
+    reported in ``run``/checks.
+
+    The rows are worked out once, into a staging folder: spreading them over the
+    days reads them twice.
+    """
+    spark = df.sparkSession
+    init_audit(spark, f"{run}/audit")
+    staged = f"{run}/staging/{target}/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    landed = spark.read.schema(df.schema).parquet(staged)
+    day, value = partition_column(df, date_column, "day")
+    rows = landed if value is None else landed.withColumn(day, value)
+    write_load(
+        clustered(rows, [day, *spread_by]), f"{run}/{target}/load={load}", target, f"{run}/audit", partition_by=[day], source=load,
+        context=context, load_id=f"{target} {load}",
+    )
+    table = spark.read.schema(df.schema).parquet(f"{run}/{target}").select(*df.columns)
+    report_checks(spark, f"{run}/checks", [(target, "not_empty", EMPTY if table.isEmpty() else PASS)])
+    return table
+
+
 @dataclass(frozen=True)
 class ZoneTable:
     """A zone's table under the folder ``run``, and how its loads change it.

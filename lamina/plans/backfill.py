@@ -1,7 +1,7 @@
 """History loads in date slices, and the partitioned rewrite of the raw table.
 
-A backfill covers [start, end) in slices: calendar months, or weeks ending on
-Sundays.  Each row gets the first day of its slice, and all slices are written
+A backfill covers [start, end) in slices: calendar months, weeks ending on
+Sundays, or slices of any lengths listed in a table.  Each row gets the first day of its slice, and all slices are written
 in one job, partitioned by slice, with dynamic partition overwrite: every slice
 is its own replaceable load, so a retried slice replaces itself and no row
 lands twice.  Each slice then gets an audit row with the rows it wrote
@@ -11,13 +11,15 @@ lands twice.  Each slice then gets an audit row with the rows it wrote
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.operators.loads import LoadContext, append_records, init_audit
+from lamina.operators.gates import EMPTY, PASS
+from lamina.operators.loads import LoadContext, append_records, init_audit, report_checks
 from lamina.operators.partitioned import write_partitioned
-from lamina.schemas import PUB_STATS, TREATMENTS
+from lamina.schemas import MATERIAL_CITATIONS, PUB_STATS, TREATMENTS
 from lamina.session import new_run_dir, write_parallelism
 from lamina.sources.tables import read_table
 from lamina.streaming.versions import init_versions, latest_version, record_version
@@ -77,14 +79,18 @@ def backfill(
     Rows are range-partitioned on (slice, ``spread``) before the write, so one
     busy slice is written by several tasks rather than one.
     """
-    spark = df.sparkSession
-    rows = sliced(df, column, start, end, slice_of)
+    slices = df.sparkSession.range(1).select(F.explode(ticks).alias("slice_start"))
+    return load_slices(sliced(df, column, start, end, slice_of), slices, target, audit, name, spread, end)
+
+
+def load_slices(rows: DataFrame, slices: DataFrame, target: str, audit: str, name: str, spread: str, end: dt.date) -> DataFrame:
+    """Write ``rows`` (with their ``slice_start``) as one load per row of ``slices``; returns the audit rows."""
+    spark = rows.sparkSession
     (
         rows.repartitionByRange(write_parallelism(spark), "slice_start", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("slice_start").parquet(target)
     )
     written = spark.read.schema(rows.schema).parquet(target).groupBy("slice_start").agg(F.count(F.lit(1)).alias("n"))
-    slices = spark.range(1).select(F.explode(ticks).alias("slice_start"))
     now = F.localtimestamp()
     report = slices.join(written, "slice_start", "left").select(
         F.expr("uuid()").alias("load_id"),
@@ -102,6 +108,27 @@ def backfill(
     return report
 
 
+def uneven_slices(spark: SparkSession, start: dt.date, end: dt.date, daily: Sequence[dt.date]) -> DataFrame:
+    """Slices (slice_start, slice_end) that cover [start, end): calendar months, those in ``daily`` day by day."""
+    months = spark.range(1).select(F.explode(month_ticks(start, end)).alias("first"))
+    stop = F.least(F.add_months(F.trunc("first", "month"), 1), _day(end))
+    days = F.when(F.trunc("first", "month").isin([d.replace(day=1) for d in daily]), F.sequence("first", F.date_sub(stop, 1)))
+    return months.select(F.explode(F.coalesce(days, F.array("first"))).alias("slice_start"), stop.alias("stop"), days.isNotNull().alias("daily")).select(
+        "slice_start", F.when(F.col("daily"), F.date_add("slice_start", 1)).otherwise(F.col("stop")).alias("slice_end")
+    )
+
+
+def in_slices(df: DataFrame, column: str, slices: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies in one of the half-open ``slices``, each with the start of its slice.
+
+    The slices are laid out as calendar days, so a row finds its slice by an
+    equal date however many slices there are, and the side sent to all tasks
+    holds one row a day of the span.  Rows without a date are left out.
+    """
+    days = slices.select("slice_start", F.explode(F.sequence("slice_start", F.date_sub("slice_end", 1))).alias("_day"))
+    return df.join(F.broadcast(days), df[column] == days["_day"]).select(*df.columns, "slice_start")
+
+
 def _loaded(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     schema = df.schema.add("slice_start", "date")
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
@@ -129,6 +156,24 @@ def backfill_weekly_treatments(
     return _loaded(spark, f"{run}/treatments", treatments.select(*TREATMENTS.fieldNames()))
 
 
+# Months with so many specimen citations that each of their days is a load of its own.
+HEAVY_MONTHS = (dt.date(2021, 8, 1),)
+
+
+def backfill_material_citations(
+    spark: SparkSession, root: str, start: dt.date = BACKFILL_START, end: dt.date = BACKFILL_END, daily: Sequence[dt.date] = HEAVY_MONTHS
+) -> DataFrame:
+    """Specimen citation history in calendar-month slices of update date, heavy months in daily ones."""
+    run = new_run_dir(spark, "backfill_citations")
+    citations = read_table(spark, root, "material_citations").select(*MATERIAL_CITATIONS.fieldNames())
+    slices = uneven_slices(spark, start, end, daily)
+    target = f"{run}/material_citations"
+    load_slices(in_slices(citations, "DocUpdateDate", slices), slices, target, f"{run}/audit", "material_citations", "MatCitId", end)
+    loaded = _loaded(spark, target, citations)
+    report_checks(spark, f"{run}/checks", [("material_citations", "not_empty", EMPTY if loaded.isEmpty() else PASS)])
+    return loaded
+
+
 # Partitioned rewrite -------------------------------------------------------------
 
 CLUSTER_COLUMNS = ["BibSource", "DocUploadUser", "DocUpdateUser"]
@@ -167,4 +212,9 @@ BACKFILL_WEEKLY_TREATMENTS_SQL = """
 SELECT *, greatest(CAST(DocUpdateDate - CAST(dayofweek(DocUpdateDate) AS INTEGER) AS DATE), DATE '2020-01-01') AS slice_start
 FROM treatments WHERE DocUpdateDate >= DATE '2020-01-01' AND DocUpdateDate < DATE '2022-01-02'
 """
+BACKFILL_MATERIAL_CITATIONS_SQL = """
+SELECT *, CASE WHEN date_trunc('month', DocUpdateDate) = DATE '2021-08-01' THEN DocUpdateDate
+               ELSE greatest(CAST(date_trunc('month', DocUpdateDate) AS DATE), DATE '2020-01-01') END AS slice_start
+FROM material_citations WHERE DocUpdateDate >= DATE '2020-01-01' AND DocUpdateDate < DATE '2022-01-02'
+"""
 REWRITE_PARTITIONED_RAW_SQL = "SELECT * FROM pub_stats"
