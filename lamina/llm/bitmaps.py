@@ -22,17 +22,18 @@ def slots(values: np.ndarray) -> np.ndarray:
 def bitmap(values: DataFrame) -> np.ndarray:
     """For each slot, whether a value of the frame's only column falls on it.
 
-    The driver receives at most one number for 63 slots, about 530,000.
+    The driver receives at most one number for 64 slots, about 520,000, and
+    keeps them as they are, so it holds a few megabytes whatever the set's size.
     """
     slot = F.pmod(F.col(values.columns[0]), F.lit(SLOTS))
-    words = values.select(F.floor(slot / 63).cast("long").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 63).cast("int")).alias("bit"))
-    held = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).where("word is not null").toPandas()
-    out = np.zeros((SLOTS // 63 + 1, 63), dtype=bool)
-    out[held["word"].to_numpy(np.int64)] = (held["bits"].to_numpy(np.int64)[:, None] >> np.arange(63)) & 1
-    return np.packbits(out.ravel())
+    words = values.select(F.floor(slot / 64).cast("long").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit"))
+    held = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).where("word is not null").toArrow()
+    out = np.zeros(SLOTS // 64 + 1, dtype="<i8")
+    out[held["word"].to_numpy()] = held["bits"].to_numpy()
+    return out.view(np.uint8)
 
 
 def may_hold(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per value, whether it may be in the set."""
     at = slots(values)
-    return (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+    return (packed[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1

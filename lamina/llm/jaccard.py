@@ -114,10 +114,10 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
 
 def known_counts(profiled: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The COMMON most frequent words or shingles, by hash, and a rank that grows with their counts."""
-    top = profiled.where(F.col("kind") == kind).groupBy("x").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "x").limit(COMMON).toPandas()
-    hashes = top["x"].to_numpy(np.int64).view(np.uint64)
+    top = profiled.where(F.col("kind") == kind).groupBy("x").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "x").limit(COMMON).toArrow()
+    hashes = top["x"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], np.log2(top["n"].to_numpy(float)[order] + 1)
+    return hashes[order], np.log2(top["n"].to_numpy()[order].astype(float) + 1)
 
 
 def looked_up(known: tuple[np.ndarray, np.ndarray], values: np.ndarray) -> np.ndarray:
