@@ -44,7 +44,7 @@ def protocol_chains(qc_errors: DataFrame) -> DataFrame:
         F.col("reach_start").alias("next_start"),
         F.col("reach_pos").alias("next_pos"),
     )
-    joined = reach.join(succ, ["DocSubjectDocId", "next_node"], "left")
+    joined = reach.join(succ.hint("merge"), ["DocSubjectDocId", "next_node"], "left")
     # The walk ends here when there is no successor, or the successor was
     # visited earlier on the same walk (same start, no later position).
     ends = F.col("next_node").isNull() | (

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from lamina.operators.chains import rank_to_end
 from lamina.plans.coauthors import authorships, pairs_sharing
 from lamina.plans.qc_chains import protocol_chains
 
@@ -78,3 +79,11 @@ def test_protocol_chains_match_brute_force(spark):
     df = spark.createDataFrame(rows, "DocDocId string, DocSubjectDocId string, DocPrevDocId string, DocNextDocId string")
     got = {r["DocDocId"]: (r["chain_start"], r["chain_pos"], r["is_latest"]) for r in protocol_chains(df).collect()}
     assert got == brute_chains(protocols)
+
+
+def test_chains_never_pass_through_the_driver_as_a_whole(spark):
+    rows = [(f"p{i}", f"S{i // 4}", f"p{i - 1}" if i % 4 else "", f"p{i + 1}") for i in range(40)]
+    df = spark.createDataFrame(rows, "DocDocId string, DocSubjectDocId string, DocPrevDocId string, DocNextDocId string")
+    for chains in (protocol_chains(df), rank_to_end(df, "DocSubjectDocId", "DocDocId", "DocNextDocId")):
+        plan = chains._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
