@@ -147,6 +147,24 @@ def ranked(met: DataFrame, k: int) -> DataFrame:
     return met.select("query_ids", "query_values", F.col("row_ids").alias("ids"), F.col("row_values").alias("values")).mapInArrow(run, "query_id long, vec_id long, score double")
 
 
+def low_hashed(vectors: DataFrame, ids: int, rows: int) -> DataFrame:
+    """Vectors whose ids have the lowest hashes: about twice ``rows``, given about how many ids there are.
+
+    The driver picks the lowest ``rows`` from what every task offers.  Without
+    this each task would offer that many, however many tasks there are.
+    """
+    return vectors.where(F.xxhash64("vec_id") / F.lit(2.0**64) + 0.5 < 2 * rows / ids)
+
+
+def meeting(index: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Blocks of the index with the blocks of queries that visit their cell.
+
+    Each query is there once for every cell that it visits, which Spark can't
+    foresee: it would take the queries for small and broadcast them.
+    """
+    return index.join(packed(visitors, "query").hint("merge"), ["t", "cell"])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank, vec_id, score: the k nearest of ``vectors`` (vec_id, v) found for each of ``queries``.
 
@@ -156,18 +174,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     spark = vectors.sparkSession
     run_dir = new_run_dir(spark, "neighbours")
-    usual = vectors.groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
+    usual = vectors.groupBy(F.size("v").alias("dim")).agg(F.count("*").alias("count"), F.approx_count_distinct("vec_id").alias("ids")).orderBy(F.desc("count"), "dim").first()
     result = "query_id long, rank int, vec_id long, score double"
     if usual is None:
         return spark.createDataFrame([], result)
     same = lambda df: df.where(F.size("v") == usual["dim"]).dropDuplicates(["vec_id"])
     vectors, queries = same(vectors), same(queries)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    sample = low_hashed(vectors, usual["ids"], SAMPLE).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     hashing = fit(np.stack(sample["v"]), k)
 
     packed(visits(vectors, hashing, many=False), "row").write.parquet(f"{run_dir}/index")
     index = spark.read.parquet(f"{run_dir}/index")
-    met = index.join(packed(visits(queries, hashing, many=True), "query"), ["t", "cell"])
+    met = meeting(index, visits(queries, hashing, many=True))
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
