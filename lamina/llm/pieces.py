@@ -31,8 +31,8 @@ from lamina.llm.texts import Block, _power_tables, blocks, mix, table
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 BLANK, LINE_END = 0x20, 0x0A
-#: Bytes of text that share a lattice: the more, the more often its units repeat.
-BLOCK = 3 << 19
+#: Bytes of text that share a lattice: the more, the more often its units repeat, but each takes up to 200 bytes of memory.
+BLOCK = 1 << 19
 #: What a byte of a character without a piece costs, in natural logs.
 BYTE_SCORE = -12.0
 #: Alternatives that hold a smaller share than this of their set are not opened.
