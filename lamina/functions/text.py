Row counts: shuffle a digest of each row instead of its text

Symptom: raw_row_counts sent every row of the seven raw tables through a shuffle to find exact copies, 3.5 times the size of its input.
Evidence: 396 MB were shuffled for 0.11 GB; the first exchange of each table was partitioned by, and carried, all its columns.
Fix: rows are grouped by their key and a SHA-256 digest of all values; the digest covers the values' lengths, so NULLs, blanks and neighbouring columns stay apart.
Effect: at 1 GB of input CPU 749 -> 539 s, shuffle 3.97 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 2176 -> 1783 s, shuffle 23.86 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.88 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 675 -> 628 s, shuffle 3.94 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,13 @@ def trimmed_lower(c: str | Column) -> Column:
 def non_empty(c: str | Column) -> Column:
     c = col(c)
     return c.isNotNull() & (c != F.lit(""))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, equal for exact copies only; NULLs compare equal and differ from ''.
+
+    The values' lengths come first, so text can't move from one column to the next unnoticed.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    lengths = [F.coalesce(F.octet_length(t).cast("string"), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(F.concat_ws(",", *lengths), F.lit(":"), *[F.coalesce(t, F.lit("")) for t in texts]), 256))

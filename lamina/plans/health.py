@@ -1,9 +1,10 @@
 """Row and key counts of the raw tables, and the gates every load applies.
 
 Each table is scanned once.  Counting distinct rows and key repeats is done in
-two aggregations: exact copies collapse first (grouping by every column), then
-the copies' counts roll up by key.  Both aggregations combine map-side, so a
-key that holds a large share of the rows never lands in one task as rows.
+two aggregations: exact copies collapse first, then the copies' counts roll up
+by key.  Copies are known by their key and the SHA-256 digest of the row, so a
+row's text is never shuffled.  Both aggregations combine map-side, so a key that
+holds a large share of the rows never lands in one task as rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lamina.functions.text import row_digest
 from lamina.sources.tables import read_table
 
 # Raw tables and the key column each is audited on.
@@ -32,7 +34,7 @@ KEY_GATED = {"status_log": ["filename", "status", "inserted_at"]}
 
 def key_profile(table: DataFrame, name: str, key: str) -> DataFrame:
     """One row: rows, distinct rows, distinct/NULL/repeated keys of ``table``."""
-    copies = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+    copies = table.groupBy(key, row_digest(table.columns).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_key = copies.groupBy(key).agg(F.sum("n").alias("key_rows"), F.count(F.lit(1)).alias("key_distinct_rows"))
     k = F.col(key)
     return per_key.agg(
