Streamed feed merge: parse each response once, scan the table less

Symptom: raw_feed_stream_merge read the publication table about eight times and parsed the same JSON responses again for every use of their records.
Evidence: with 67,000 stored rows, 538,600 rows were read and tasks took 2421 seconds a GB; the event log had 68 stages, many of them parsing the responses.
Fix: a batch's distinct records are kept while it is merged; buckets with rows are known by their folders instead of a scan; the newest delta per key is worked out once for stored and arriving rows together, which the other feed merges share.
Effect: at 1 GB of input CPU 658 -> 678 s, shuffle 0.74 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1300 -> 1165 s, shuffle 4.97 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 15.83 -> 2.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 647 -> 667 s, shuffle 0.74 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +55,21 @@ class BucketedTable:
         """Replace the buckets that ``batch`` has keys of by ``change`` of their rows; one audit record a batch, replayed or not."""
         spark = batch.sparkSession
         touched = {r.bucket for r in batch.select(self.bucket().alias("bucket")).distinct().collect()}
-        if not touched:
-            return
-        rows = change(self.read(spark, batch_id, touched)).select(*self.schema.names).withColumn("bucket", self.bucket())
+        if touched:
+            self._write(change(self.read(spark, batch_id, touched)), batch_id, touched, name, audit)
+
+    def _write(self, rows: DataFrame, batch_id: int, touched: set[int], name: str, audit: str) -> None:
+        """Write ``rows`` by bucket and record their buckets; those of ``touched`` without rows are recorded as empty."""
+        spark = rows.sparkSession
+        rows = rows.select(*self.schema.names).withColumn("bucket", self.bucket())
         path, context = f"{self.root}/batch={batch_id}", LoadContext(f"stream {name}")
         write_load(rows.repartition("bucket"), path, name, audit, partition_by=["bucket"], source=f"batch {batch_id}", context=context, load_id=f"{self.root}:{batch_id}")
-        filled = {r.bucket for r in spark.read.schema("bucket int").parquet(path).select("bucket").distinct().collect()}
-        spark.createDataFrame([(batch_id, b, b in filled) for b in sorted(touched)], RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/records")
+        # The folders' names tell which buckets have rows, without reading any.
+        files = spark.read.schema("bucket int").parquet(path).inputFiles()
+        filled = {int(PurePosixPath(file).parent.name.removeprefix("bucket=")) for file in files}
+        spark.createDataFrame([(batch_id, b, b in filled) for b in sorted(touched | filled)], RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/records")
 
     def seed(self, rows: DataFrame, name: str, audit: str) -> None:
         """Fill a table that no batch has written yet."""
-        if not self.files(rows.sparkSession):
-            self.update(rows, SEED_BATCH, lambda _: rows, name, audit)
+        if not self.files(rows.sparkSession) and not rows.isEmpty():
+            self._write(rows, SEED_BATCH, set(), name, audit)

@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 from lamina.operators.loads import init_audit, read_audit
 from lamina.plans.file_state import current_state
 from lamina.plans.raw_feeds import merge_feed
+from lamina.schemas import RAW_TABLES
+from lamina.sources.feeds import typed_records
 from lamina.sources.tables import read_table
 from lamina.streaming import jobs
 from lamina.streaming.buckets import BucketedTable
@@ -78,6 +80,39 @@ def test_feed_merge_stream_equals_batch_merge(spark, root, tmp_path, older_first
     assert read_audit(spark, audit).count() == ok
 
 
+def test_feed_merge_parses_each_record_once(spark, tmp_path, monkeypatch):
+    root, landing = os.path.join(data_root(), "sf0.001"), str(tmp_path / "landing")
+    responses, parsed = read_table(spark, root, "feed_responses"), spark.sparkContext.accumulator(0)
+    land(responses, landing, "feed_responses", "a")
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        rows = typed_records(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(jobs, "typed_records", counted)
+    out, cp, audit = str(tmp_path / "pub"), str(tmp_path / "cp"), str(tmp_path / "audit")
+    jobs.run_feed_merge(jobs.stream_table(spark, landing, "feed_responses"), read_table(spark, root, "pub_stats"), "publications_stats", out, cp, audit)
+    assert parsed.value == typed_records(responses, "publications_stats", RAW_TABLES["pub_stats"]).count() > 0
+
+
+def test_an_empty_table_is_seeded_with_nothing(spark, tmp_path):
+    table, audit = BucketedTable(str(tmp_path / "t"), StructType.fromDDL("k string, n int"), "k", 8), str(tmp_path / "audit")
+    table.create(spark)
+    init_audit(spark, audit)
+    table.seed(spark.createDataFrame([], table.schema), "t", audit)
+    assert table.files(spark) == {} and read_audit(spark, audit).count() == 0
+    # A batch that leaves a bucket without rows empties it.
+    one = spark.createDataFrame([("k1", 1)], table.schema)
+    for batch_id, change in enumerate((lambda prior: prior.unionByName(one), lambda prior: prior.where("k != 'k1'"))):
+        table.update(one, batch_id, change, "t", audit)
+        assert table.read(spark).count() == len(table.files(spark)) == 1 - batch_id
+
+
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table, audit = BucketedTable(str(tmp_path / "t"), StructType.fromDDL("k string, n int"), "k", 8), str(tmp_path / "audit")
     table.create(spark)
