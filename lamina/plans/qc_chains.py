Protocol chains: number the protocols and drop finished links

Symptom: qc_protocol_chains shuffled far more than it read, because every round sent all protocols with their subject and link ids through several joins.
Evidence: for 73,784 rows, 139 MB were written to and 193 MB read from shuffles, and the input was read three times.
Fix: the protocols are worked out and numbered once and the rounds join these numbers; links that have run out leave the rounds, which end when one improves nothing, and the end of a walk is told in the same place.
Effect: at 1 GB of input CPU 479 -> 318 s, shuffle 1.41 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 107 -> 106 MB; at 6 GB of input CPU 1042 -> 514 s, shuffle 8.35 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 193 -> 176 MB; with hot keys, at 1 GB of input CPU 476 -> 308 s, shuffle 1.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 107 -> 106 MB.

@@ -38,24 +38,12 @@ def protocol_chains(qc_errors: DataFrame) -> DataFrame:
     """Each protocol's chain start, position and whether it ends its chain."""
     nodes = protocols(qc_errors).withColumn("is_start", F.col("prev").isNull())
     reach = reach_from_starts(nodes, "DocSubjectDocId", "DocDocId", "next", "is_start")
-    succ = reach.select(
-        "DocSubjectDocId",
-        F.col("DocDocId").alias("next_node"),
-        F.col("reach_start").alias("next_start"),
-        F.col("reach_pos").alias("next_pos"),
-    )
-    joined = reach.join(succ.hint("merge"), ["DocSubjectDocId", "next_node"], "left")
-    # The walk ends here when there is no successor, or the successor was
-    # visited earlier on the same walk (same start, no later position).
-    ends = F.col("next_node").isNull() | (
-        (F.col("next_start") == F.col("reach_start")) & (F.col("next_pos") <= F.col("reach_pos"))
-    )
-    return joined.select(
+    return reach.select(
         "DocDocId",
         "DocSubjectDocId",
         F.col("reach_start").alias("chain_start"),
         F.col("reach_pos").cast("int").alias("chain_pos"),
-        (F.col("reach_start").isNotNull() & ends).alias("is_latest"),
+        F.col("walk_ends").alias("is_latest"),
     )
 
 

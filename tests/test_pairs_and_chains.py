@@ -1,6 +1,7 @@
 """Co-author pairs and protocol chains on small built inputs, against brute force."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -81,6 +82,28 @@ def test_protocol_chains_match_brute_force(spark):
     assert got == brute_chains(protocols)
 
 
+def test_random_links_match_brute_force(spark):
+    # Made-up protocols: one subject with a long chain, others whose links merge, loop or lead nowhere.
+    pick = random.Random(4)
+    protocols = {f"c{i:02d}": ("long", f"c{i - 1:02d}" if i else "", f"c{i + 1:02d}") for i in range(40)}
+    for subject in range(40):
+        ids = [f"p{subject}-{i}" for i in range(pick.randint(1, 9))]
+        protocols |= {p: (f"S{subject}", pick.choice(["", "", "zz"]), pick.choice([*ids, *ids, "", "gone", "c05"])) for p in ids}
+    rows = [(p, s, prev, nxt) for p, (s, prev, nxt) in protocols.items()] + [("no subject", None, "", "c01"), (None, "S1", "", "")]
+    df = spark.createDataFrame(rows, "DocDocId string, DocSubjectDocId string, DocPrevDocId string, DocNextDocId string")
+    chains = protocol_chains(df)
+    got = [(r["DocDocId"], (r["chain_start"], r["chain_pos"], r["is_latest"])) for r in chains.collect()]
+    assert len(got) == len(protocols) and dict(got) == brute_chains(protocols)
+
+
+def test_protocols_are_worked_out_once_and_joined_by_number(spark):
+    rows = [(f"p{i}", f"S{i // 4}", f"p{i - 1}" if i % 4 else "", f"p{i + 1}") for i in range(40)]
+    df = spark.createDataFrame(rows, "DocDocId string, DocSubjectDocId string, DocPrevDocId string, DocNextDocId string")
+    plan = protocol_chains(df)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("SortMergeJoin [n#" in line for line in joins) and "Aggregate" not in plan
+
+
 def test_chains_never_pass_through_the_driver_as_a_whole(spark):
     rows = [(f"p{i}", f"S{i // 4}", f"p{i - 1}" if i % 4 else "", f"p{i + 1}") for i in range(40)]
     df = spark.createDataFrame(rows, "DocDocId string, DocSubjectDocId string, DocPrevDocId string, DocNextDocId string")
